@@ -1,0 +1,40 @@
+"""Joins against small tables whose size is checked before they are broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count that is shipped to every executor. Small summary tables (one row per
+# category, product or rule) are far below it; anything larger is joined by shuffle.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def materialize_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame | None:
+    """Compute a small table once and return it as a local relation, or None when it
+    has more than `max_rows` rows.
+
+    The returned DataFrame no longer carries the lineage that produced it, so joining it
+    does not recompute it, and its proven size makes a broadcast safe.
+    """
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return None
+    return df.sparkSession.createDataFrame(rows, df.schema)
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
+               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join `big` with `small`, broadcasting `small` when its row count is within the
+    bound and falling back to a shuffle join otherwise."""
+    local = materialize_small(small, max_rows)
+    if local is None:
+        return big.join(small, on, how)
+    return big.join(F.broadcast(local), on, how)
+
+
+def broadcast_config(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Broadcast hint for a configuration table (rules, deny lists, baskets) after checking
+    that it is within the bound; larger tables are returned unhinted."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
