@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import local_date, money, ratio_pct, rounded
 from shelfwise.functions.joins import materialize_small
+from shelfwise.functions.quantiles import exact_percentiles
 from shelfwise.schemas import MONEY, RATING
 
 # Snapshot dates are calendar dates in the shop's home time zone.
@@ -35,9 +36,10 @@ USED_TITLE_KEYWORDS = (
     "good grade", "open box", "renewed", "pre-owned", "preowned", "used",
 )
 
-# Rule tables up to this size are compiled into one CASE expression (whole-stage
-# codegen); larger ones are matched with array functions over a scalar subquery.
-INLINE_RULE_LIMIT = 256
+# Distinct titles up to this many are matched once and broadcast to the listings.
+TITLE_BROADCAST_MAX = 200_000
+TITLE_KEY = "_title_key"
+RULES_COLUMN = "_title_rules"
 
 
 def normalized_category(c: str | Column = "category") -> Column:
@@ -46,8 +48,12 @@ def normalized_category(c: str | Column = "category") -> Column:
 
 
 def distinct_records(raw: DataFrame) -> DataFrame:
-    """One row per record_id. Replays are identical copies, so any survivor will do."""
-    return raw.dropDuplicates(["record_id"])
+    """One row per record_id.
+
+    Rows that share a record_id are identical copies (replays), so a row-level DISTINCT
+    is the same as keeping one row per record_id; it runs as a hash aggregate over the
+    selected columns, and narrower inputs shuffle less."""
+    return raw.distinct()
 
 
 def complete_listings(raw: DataFrame, required=REQUIRED_COLUMNS) -> DataFrame:
@@ -59,6 +65,13 @@ def complete_listings(raw: DataFrame, required=REQUIRED_COLUMNS) -> DataFrame:
     return distinct_records(kept).withColumn("category", normalized_category("category"))
 
 
+def fence_input(raw: DataFrame, required=REQUIRED_COLUMNS) -> DataFrame:
+    """(record_id, category, price) of the complete distinct listings: all the fences
+    need, so their de-duplication shuffles three columns."""
+    kept = raw.dropna(subset=list(required)).select("record_id", "category", "price")
+    return distinct_records(kept).withColumn("category", normalized_category("category"))
+
+
 def _floor_expr(category: Column, floors: dict, default_floor: float) -> Column:
     expr = F.lit(float(default_floor))
     for name, value in sorted(floors.items(), reverse=True):
@@ -80,16 +93,13 @@ def price_fences(complete: DataFrame, k: float = FENCE_MULTIPLIER,
                  floors: dict | None = None, default_floor: float = DEFAULT_FLOOR) -> DataFrame:
     """Per normalized category: exact interpolated Q1 and Q3 of price and the fences.
 
-    `percentile` keeps one count per distinct price of a group and merges partial
-    buffers map-side, so a category holding a third of all rows costs memory in
-    proportion to its distinct prices (bounded by the cent grid), not its rows.
+    Quartiles come from (category, price) counts, so a category holding a third of all
+    rows costs one row per distinct price after the map-side combine, not one per
+    listing (see functions.quantiles).
     """
     floors = CATEGORY_FLOORS if floors is None else floors
-    quartiles = F.percentile(F.col("price"), [0.25, 0.75])
-    agg = (complete.groupBy("category")
-           .agg(F.count(F.lit(1)).alias("listings"), quartiles.alias("_q"))
-           .select("category", "listings",
-                   F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3")))
+    agg = exact_percentiles(complete, "category", "price", [0.25, 0.75], ["q1", "q3"],
+                            count_name="listings")
     return _fence_columns(agg, k, floors, default_floor)
 
 
@@ -138,51 +148,23 @@ def _any_contains(t: Column, terms) -> Column:
     return reduce(lambda a, b: a | b, [t.contains(F.lit(x)) for x in terms])
 
 
-def _all_contain(t: Column, terms) -> Column:
-    if not terms:
-        return F.lit(True)
-    return reduce(lambda a, b: a & b, [t.contains(F.lit(x)) for x in terms])
-
-
-def _rule_condition(t: Column, any_of, all_of, none_of) -> Column:
-    cond_any = F.lit(True) if not any_of else _any_contains(t, any_of)
-    return cond_any & _all_contain(t, all_of) & ~_any_contains(t, none_of)
+def rule_array(rules: DataFrame) -> Column:
+    """Scalar subquery: every rule as a struct, sorted by priority then rule_id."""
+    cols = ["priority", "rule_id", "product_name", "any_of", "all_of", "none_of"]
+    return rules.agg(F.sort_array(F.collect_list(F.struct(*cols))).alias("r")).scalar()
 
 
-def title_matcher(rules: DataFrame, inline_limit: int = INLINE_RULE_LIMIT):
-    """Return a function mapping a lower-cased title column to struct(product, rule_id)
-    of the first matching rule by priority (NULL when none matches or the title is NULL).
+def first_matching_rule(t: Column, rules: Column) -> Column:
+    """The first rule (by priority) matching the lower-cased title `t`, or NULL.
 
     A rule matches when its any_of list is empty or one of its terms occurs, all of its
-    all_of terms occur, and none of its none_of terms occurs.
-    """
-    cols = ["priority", "rule_id", "product_name", "any_of", "all_of", "none_of"]
-    head = rules.select(*cols).orderBy("priority", "rule_id").limit(inline_limit + 1).collect()
-    if len(head) <= inline_limit:
-        def inline(t: Column) -> Column:
-            expr = F.lit(None).cast("struct<product:string,rule_id:bigint>")
-            for r in reversed(head):
-                hit = F.struct(F.lit(r["product_name"]).alias("product"),
-                               F.lit(r["rule_id"]).cast("bigint").alias("rule_id"))
-                cond = _rule_condition(t, r["any_of"] or [], r["all_of"] or [],
-                                       r["none_of"] or [])
-                expr = F.when(cond, hit).otherwise(expr)
-            return F.when(t.isNull(), F.lit(None).cast(
-                "struct<product:string,rule_id:bigint>")).otherwise(expr)
-        return inline
-
-    ordered = rules.agg(F.sort_array(F.collect_list(F.struct(*cols))).alias("r")).scalar()
-
-    def by_array(t: Column) -> Column:
-        def matches(r):
-            has_any = (F.size(r["any_of"]) == 0) | F.exists(r["any_of"], lambda x: t.contains(x))
-            has_all = F.forall(r["all_of"], lambda x: t.contains(x))
-            has_none = ~F.exists(r["none_of"], lambda x: t.contains(x))
-            return has_any & has_all & has_none
-        first = F.get(F.filter(ordered, matches), 0)
-        return F.when(t.isNull(), F.lit(None)).otherwise(
-            F.struct(first["product_name"].alias("product"), first["rule_id"].alias("rule_id")))
-    return by_array
+    all_of terms occur, and none of its none_of terms occurs."""
+    def matches(r):
+        has_any = (F.size(r["any_of"]) == 0) | F.exists(r["any_of"], lambda x: t.contains(x))
+        has_all = F.forall(r["all_of"], lambda x: t.contains(x))
+        has_none = ~F.exists(r["none_of"], lambda x: t.contains(x))
+        return has_any & has_all & has_none
+    return F.when(t.isNotNull(), F.get(F.filter(rules, matches), 0))
 
 
 def used_title_flag(t: Column, keywords=USED_TITLE_KEYWORDS) -> Column:
@@ -190,20 +172,45 @@ def used_title_flag(t: Column, keywords=USED_TITLE_KEYWORDS) -> Column:
     return F.coalesce(_any_contains(t, list(keywords)), F.lit(False))
 
 
-def classify(df: DataFrame, rules: DataFrame, keywords=USED_TITLE_KEYWORDS) -> DataFrame:
-    """Add matched_product, matched_rule_id and is_used_title from the listing title."""
-    match = title_matcher(rules)
-    t = F.lower(F.col("title"))
-    return (df.withColumn("_m", match(t))
-              .withColumn("matched_product", F.col("_m")["product"])
-              .withColumn("matched_rule_id", F.col("_m")["rule_id"])
-              .withColumn("is_used_title", used_title_flag(t, keywords))
-              .drop("_m"))
+def title_classes(titles: DataFrame, rules: DataFrame, keywords=USED_TITLE_KEYWORDS,
+                  col: str = "title") -> DataFrame:
+    """One row per distinct lower-cased title: its rule match and used-title flag.
+
+    Listing titles repeat day after day, so matching the distinct titles does the rule
+    work once per title instead of once per listing."""
+    distinct = (titles.select(F.lower(F.col(col)).alias(TITLE_KEY))
+                .where(F.col(TITLE_KEY).isNotNull()).distinct())
+    # The rule array is a scalar subquery; it is projected into a column first because
+    # subqueries cannot appear inside higher-order functions.
+    with_rules = distinct.withColumn(RULES_COLUMN, rule_array(rules))
+    hit = first_matching_rule(F.col(TITLE_KEY), F.col(RULES_COLUMN))
+    return with_rules.select(
+        TITLE_KEY, hit["product_name"].alias("matched_product"),
+        hit["rule_id"].alias("matched_rule_id"),
+        used_title_flag(F.col(TITLE_KEY), keywords).alias("is_used_title"))
+
+
+def classify(df: DataFrame, rules: DataFrame, keywords=USED_TITLE_KEYWORDS,
+             titles: DataFrame | None = None) -> DataFrame:
+    """Add matched_product, matched_rule_id and is_used_title from the listing title.
+
+    The title classes are built from `titles` (default: `df` itself) and joined back on
+    the lower-cased title. When their number is within the broadcast bound they are
+    materialized and broadcast, so the listings are not shuffled for the join; beyond
+    it the join is a shuffle join.
+    """
+    classes = title_classes(df if titles is None else titles, rules, keywords)
+    local = materialize_small(classes, TITLE_BROADCAST_MAX)
+    side = F.broadcast(local) if local is not None else classes
+    keyed = df.withColumn(TITLE_KEY, F.lower(F.col("title")))
+    return (keyed.join(side, TITLE_KEY, "left")
+            .withColumn("is_used_title", F.coalesce(F.col("is_used_title"), F.lit(False)))
+            .drop(TITLE_KEY))
 
 
 def classify_titles(raw: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per distinct record_id: its canonical product, rule and used-title flag."""
-    return (classify(distinct_records(raw).select("record_id", "title"), rules)
+    return (classify(distinct_records(raw).select("record_id", "title"), rules, titles=raw)
             .select("record_id", "matched_product", "matched_rule_id", "is_used_title"))
 
 
@@ -256,10 +263,10 @@ def clean_listings(raw: DataFrame, rules: DataFrame, k: float = FENCE_MULTIPLIER
     """Complete listings inside their category fences whose title matches a tracked
     product and is not a used title, with normalized fields (23 columns)."""
     complete = complete_listings(raw)
-    fences = price_fences(complete, k, floors, default_floor)
+    fences = price_fences(fence_input(raw), k, floors, default_floor)
     flagged = flag_outliers(complete, fences)
     kept = flagged.where(~F.col("is_price_too_high") & ~F.col("is_price_too_low"))
-    classified = classify(kept, rules, keywords)
+    classified = classify(kept, rules, keywords, titles=raw)
     accepted = classified.where(F.col("matched_product").isNotNull() & ~F.col("is_used_title"))
     return normalize_fields(accepted, tz)
 
@@ -270,8 +277,8 @@ def cleaning_stages(raw: DataFrame, rules: DataFrame, k: float = FENCE_MULTIPLIE
     """Complete listings with their fence flags and title classification, unfiltered, for
     funnels and audits that count what each cleaning rule removes."""
     complete = complete_listings(raw)
-    fences = price_fences(complete, k, floors, default_floor)
-    return classify(flag_outliers(complete, fences), rules, keywords)
+    fences = price_fences(fence_input(raw), k, floors, default_floor)
+    return classify(flag_outliers(complete, fences), rules, keywords, titles=raw)
 
 
 def rounded_fence_bounds(fences: DataFrame) -> DataFrame:

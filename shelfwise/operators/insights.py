@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import exact_mean, pct_of, ratio_pct
 from shelfwise.functions.joins import join_small
+from shelfwise.functions.quantiles import exact_percentiles
 from shelfwise.operators.analytics import listing_share
 
 DEC = "decimal(20,0)"
@@ -98,11 +99,8 @@ def price_box_stats(fact: DataFrame, whisker: float = 1.5) -> DataFrame:
     """Per product: interpolated quartiles, whiskers at the last price within
     `whisker` x IQR, and the count of prices beyond them."""
     price = F.col("price").cast("double")
-    q = (fact.groupBy("product_name")
-         .agg(F.count(F.lit(1)).alias("listings"),
-              F.percentile(price, [0.25, 0.5, 0.75]).alias("_q"))
-         .select("product_name", "listings", F.col("_q")[0].alias("q1"),
-                 F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+    q = (exact_percentiles(fact, "product_name", "price", [0.25, 0.5, 0.75],
+                           ["q1", "median", "q3"], count_name="listings")
          .withColumn("iqr", F.col("q3") - F.col("q1"))
          .withColumn("_lo", F.col("q1") - F.lit(whisker) * F.col("iqr"))
          .withColumn("_hi", F.col("q3") + F.lit(whisker) * F.col("iqr")))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import exact_mean, money, ratio_pct, rounded
 from shelfwise.functions.joins import broadcast_config, join_small
+from shelfwise.functions.quantiles import exact_percentiles
 
 DEC = "decimal(20,0)"
 
@@ -139,13 +140,17 @@ def price_histogram(df: DataFrame, by: str = "category", bins: int = 30) -> Data
 def grouped_price_stats(df: DataFrame, by: str = "product_name") -> DataFrame:
     """Listings and min, mean, median, max and sample deviation of price per value."""
     p = F.col("price")
-    return df.groupBy(F.col(by).alias("group_value")).agg(
+    keyed = df.withColumn("group_value", F.col(by))
+    stats = keyed.groupBy("group_value").agg(
         F.count(F.lit(1)).alias("listings"),
         money(F.min(p)).alias("min_price"),
         exact_mean(p).alias("mean_price"),
-        money(F.percentile(p.cast("double"), 0.5)).alias("median_price"),
         money(F.max(p)).alias("max_price"),
         money(F.stddev_samp(p.cast("double"))).alias("std_price"))
+    median = exact_percentiles(keyed, "group_value", "price", [0.5], ["_median"])
+    return stats.join(median, "group_value", "left").select(
+        "group_value", "listings", "min_price", "mean_price",
+        money(F.col("_median")).alias("median_price"), "max_price", "std_price")
 
 
 def highest_prices(df: DataFrame, k: int = 5) -> DataFrame:

@@ -47,7 +47,7 @@ class MartInputs:
 
     @cached_property
     def fences(self) -> DataFrame:
-        return cleaning.price_fences(self.complete)
+        return cleaning.price_fences(cleaning.fence_input(self.raw))
 
     @cached_property
     def clean(self) -> DataFrame:

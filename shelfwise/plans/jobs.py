@@ -432,6 +432,13 @@ class ForecastInputs:
         self.spark = spark
         self._cache = {}
 
+    @property
+    def features(self):
+        """The feature table, written once so the fits and their joins read it directly
+        instead of re-running the cleaning for every branch of the plan."""
+        return self._get("features", lambda: _materialize(
+            self.m.features, new_work_folder(self.spark, "features")))
+
     def _get(self, name, fn):
         if name not in self._cache:
             self._cache[name] = fn()
@@ -440,11 +447,11 @@ class ForecastInputs:
     @property
     def eligible(self):
         return self._get("eligible", lambda: forecast.eligible_series(
-            self.m.features, self.m.series_rules))
+            self.features, self.m.series_rules))
 
     @property
     def split(self):
-        return self._get("split", lambda: forecast.holdout_split(self.m.features, self.eligible))
+        return self._get("split", lambda: forecast.holdout_split(self.features, self.eligible))
 
     @property
     def scores(self):
@@ -454,16 +461,16 @@ class ForecastInputs:
     @property
     def models(self):
         return self._get("models", lambda: forecast.train_series_models(
-            self.m.features, self.m.series_rules))
+            self.features, self.m.series_rules))
 
     @property
     def frame(self):
-        return self._get("frame", lambda: forecast.future_frame(self.m.features, self.eligible))
+        return self._get("frame", lambda: forecast.future_frame(self.features, self.eligible))
 
     @property
     def run_date(self):
         return self._get("run_date", lambda: F.date_add(
-            self.m.features.select(F.max("ds")).scalar(), 1))
+            self.features.select(F.max("ds")).scalar(), 1))
 
     def published(self):
         """Forecast rows written once to a fresh table and read back."""
