@@ -97,9 +97,8 @@ def check_equal_rowcount(a: DataFrame, b: DataFrame, by=None) -> DataFrame:
     A group on one side only passes."""
     by = _as_list(by)
     if not by:
-        ca = a.agg(F.count(F.lit(1)).alias("count_a"))
-        cb = b.agg(F.count(F.lit(1)).alias("count_b"))
-        j = ca.join(cb, how="inner", on=F.lit(True))
+        j = a.agg(F.count(F.lit(1)).alias("count_a")).withColumn(
+            "count_b", b.select(F.count(F.lit(1))).scalar())
     else:
         j = _counts(a, by, "count_a").join(_counts(b, by, "count_b"), by, "inner")
     return (j.where(F.col("count_a") != F.col("count_b"))

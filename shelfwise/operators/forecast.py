@@ -47,7 +47,8 @@ SEASONALITY_PRIOR = 10.0
 REGRESSOR_PRIOR = 10.0
 TREND_PRIOR = 5.0
 INTERVAL_Z = 1.2815515655446004  # two-sided 80% normal interval
-FIT_ITERATIONS = 60
+FIT_ITERATIONS = 40
+FIT_TOLERANCE = 1e-7
 SIGMA_FLOOR = 1e-3
 
 MODEL_SCHEMA = T.StructType([
@@ -175,7 +176,7 @@ def fit_series(days: np.ndarray, y: np.ndarray, sale: np.ndarray, scale: float)
         new = np.linalg.solve(XtX / sigma2 + np.diag(D), Xty / sigma2)
         resid = yy - X @ new
         sigma2 = max(float(np.mean(resid ** 2)), SIGMA_FLOOR ** 2)
-        converged = np.max(np.abs(new - beta)) < 1e-9
+        converged = np.max(np.abs(new - beta)) < FIT_TOLERANCE
         beta = new
         delta = beta[p_fixed:]
         if converged:

@@ -12,10 +12,16 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import analytics, cleaning, marts
-from shelfwise.session import ensure_utc
+from shelfwise.session import ensure_utc, new_work_folder
 from shelfwise.sources.tables import Tables
 
 
+def write_once(df: DataFrame, path: str) -> DataFrame:
+    """Write an intermediate result and return it read back from storage."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class MartInputs:
     """The marts of one folder of tables, each built lazily and at most once."""
 
@@ -51,7 +57,11 @@ class MartInputs:
 
     @cached_property
     def clean(self) -> DataFrame:
-        return cleaning.clean_listings(self.raw, self.rules)
+        """The cleaned listings, written once to the shared checkpoint folder and read
+        back: every mart, scalar subquery and check of the job then starts from the
+        written table instead of re-running the cleaning."""
+        return write_once(cleaning.clean_listings(self.raw, self.rules),
+                          new_work_folder(self.spark, "clean-listings"))
 
     @cached_property
     def fact(self) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import (analytics, checks, cleaning, forecast, insights, marts,
                                  profiling, tables)
-from shelfwise.plans.inputs import MartInputs
+from shelfwise.plans.inputs import MartInputs, write_once
 from shelfwise.schemas import RAW_COLUMNS, RAW_LISTINGS
 from shelfwise.session import new_work_folder
 from shelfwise.sources import lake, search
@@ -157,6 +157,14 @@ def sellers_per_product(spark, root):
     return analytics.sellers_per_product(_m(spark, root).summary)
 
 
+def price_points(spark, root):
+    return analytics.price_points(_m(spark, root).fact)
+
+
+def rating_status_counts(spark, root):
+    return analytics.rating_status_counts(_m(spark, root).fact)
+
+
 # --- insights ------------------------------------------------------------------------------
 
 def best_deals(spark, root, category: str | None = None):
@@ -489,8 +497,7 @@ class ForecastInputs:
 def _materialize(df: DataFrame, path: str) -> DataFrame:
     """Write an expensive intermediate (fits, scores) once and read it back, cutting the
     lineage so later steps never refit."""
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return write_once(df, path)
 
 
 def forecast_eligible_series(spark, root):

@@ -46,12 +46,6 @@ def _touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
-def _remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this module created earlier in the same call."""
-    fs, p = _fs(spark, path)
-    fs.delete(p, True)
-
-
 # --- versioned tables -------------------------------------------------------------------------
 
 def _new_version() -> str:
