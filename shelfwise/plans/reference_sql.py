@@ -395,3 +395,170 @@ QUERIES: dict[str, str] = {
     "expire_old_listings": EXPIRE_OLD_LISTINGS,
     "url_breakdown": URL_BREAKDOWN,
 }
+
+FEATURE_CTES = CLEAN_CTES + ", features AS (" + FEATURES_SELECT + ")\n"
+
+CHEAPEST_PER_PRODUCT = CLEAN_CTES + f"""
+SELECT product_name, category, seller_count, cheapest_seller, cheapest_price, avg_price,
+       {_pct(_cents("avg_price") + " - " + _cents("cheapest_price"), _cents("avg_price"))}
+         AS savings_pct
+FROM summary"""
+
+PRICE_SPREAD = CLEAN_CTES + """
+SELECT product_name, category, min_price, max_price, avg_price,
+       CAST(max_price - min_price AS DECIMAL(18,2)) AS spread FROM summary"""
+
+COMPETITION_LEVELS = CLEAN_CTES + """
+SELECT product_name, category, seller_count,
+       seller_count::DOUBLE / (SELECT max(seller_count) FROM summary)::DOUBLE AS ratio,
+       CASE WHEN seller_count::DOUBLE / (SELECT max(seller_count) FROM summary) >= 0.7 THEN 'HIGH'
+            WHEN seller_count::DOUBLE / (SELECT max(seller_count) FROM summary) >= 0.4 THEN 'MED'
+            ELSE 'LOW' END AS level,
+       avg_price
+FROM summary"""
+
+PRODUCT_PRICE_STATS = CLEAN_CTES + f"""
+, ratings AS (
+  SELECT product_name, {_mean("rating")} AS avg_rating,
+         CAST(sum(reviews) AS BIGINT) AS avg_reviews
+  FROM fact GROUP BY product_name)
+SELECT s.product_name, s.category, s.seller_count, s.min_price, s.max_price, s.avg_price,
+       s.cheapest_seller, s.cheapest_price,
+       {_pct(_cents("s.avg_price") + " - " + _cents("s.cheapest_price"), _cents("s.avg_price"))}
+         AS savings_pct,
+       r.avg_rating, r.avg_reviews
+FROM summary s LEFT JOIN ratings r USING (product_name)"""
+
+DISCOUNTED_LISTINGS = CLEAN_CTES + """
+SELECT record_id, product_name, seller, price, old_price, discount_pct FROM fact
+WHERE snapshot_date = (SELECT max(snapshot_date) FROM fact) AND discount_pct IS NOT NULL"""
+
+TOP_RATED_SELLERS = CLEAN_CTES + f"""
+, rated AS (
+  SELECT seller, {_mean("rating")} AS avg_rating, CAST(sum(reviews) AS BIGINT) AS total_reviews,
+         count(*) AS total_listings
+  FROM fact WHERE has_rating GROUP BY seller HAVING count(*) >= 2)
+SELECT seller, avg_rating, total_reviews, total_listings, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (ORDER BY avg_rating DESC, seller ASC) AS rank FROM rated)
+WHERE rank <= 15"""
+
+LISTING_SHARE = CLEAN_CTES + f"""
+SELECT 'rating_status' AS dimension, rating_status AS value, count(*) AS listings,
+       {_pct("count(*)", "(SELECT count(*) FROM fact)", 1)} AS share_pct
+FROM fact GROUP BY rating_status"""
+
+RECENT_PRICE_STATS = CLEAN_CTES + f"""
+SELECT product_name, category, max(avg_price) AS max_price_7d, min(avg_price) AS min_price_7d,
+       {_mean("avg_price", 6, 22)} AS avg_price_7d, max(snapshot_date) AS latest_date
+FROM changes
+WHERE snapshot_date >= (SELECT max(snapshot_date) FROM changes) - INTERVAL 6 DAY
+GROUP BY product_name, category"""
+
+CHANGE_VS_BASELINE = CLEAN_CTES + f"""
+, dated AS (SELECT * FROM changes WHERE snapshot_date IS NOT NULL)
+SELECT l.product_name, l.category, l.avg_price AS today_price, o.avg_price AS week_price,
+       {_pct(_cents("l.avg_price") + " - " + _cents("o.avg_price"), _cents("o.avg_price"))}
+         AS pct_change_week
+FROM (SELECT * FROM dated WHERE snapshot_date = (SELECT max(snapshot_date) FROM dated)) l
+JOIN (SELECT * FROM dated WHERE snapshot_date = (SELECT min(snapshot_date) FROM dated)) o
+  ON l.product_name = o.product_name"""
+
+CHECK_RATING_PRESENCE = CLEAN_CTES + """
+SELECT product_name, count(*) AS listings FROM clean GROUP BY product_name
+HAVING count(rating) = 0"""
+
+CHECK_BLOCKED_SELLERS = CLEAN_CTES + """
+SELECT seller, count(*) AS listings FROM clean
+WHERE seller IN (SELECT seller FROM series_rules WHERE action = 'block_seller')
+GROUP BY seller"""
+
+CHECK_SPARSE_RATINGS = CLEAN_CTES + """
+SELECT category, count(rating)::DOUBLE / count(*)::DOUBLE AS fill_rate, count(*) AS rows
+FROM clean GROUP BY category
+HAVING count(rating)::DOUBLE / count(*)::DOUBLE < 0.5
+    OR count(rating)::DOUBLE / count(*)::DOUBLE > 1"""
+
+CHECK_RECENCY = CLEAN_CTES + """
+SELECT product_name, max(snapshot_date) AS newest_date FROM fact GROUP BY product_name
+HAVING max(snapshot_date) < DATE '2026-06-29' - INTERVAL 2 DAY"""
+
+CHECK_FLAT_SERIES = FEATURE_CTES + """
+SELECT product_id, store_id, min(y) AS y, count(*) AS rows FROM features
+GROUP BY product_id, store_id HAVING count(DISTINCT y) = 1"""
+
+CHECK_SERIES_GAPS = FEATURE_CTES + """
+SELECT product_id, store_id, ds, prev_ds FROM (
+  SELECT product_id, store_id, ds,
+         lag(ds) OVER (PARTITION BY product_id, store_id ORDER BY ds) AS prev_ds
+  FROM features WHERE ds IS NOT NULL)
+WHERE prev_ds IS NOT NULL AND ds <> prev_ds + INTERVAL 1 DAY"""
+
+SERIES_SUMMARY = FEATURE_CTES + f"""
+SELECT product_id, store_id, min(product_name) AS product_name, min(seller) AS seller,
+       count(*) AS rows, min(ds) AS first_ds, max(ds) AS last_ds, {_mean("y")} AS mean_y,
+       {_round_double("stddev_samp(CAST(y AS DOUBLE))", 2)} AS std_y
+FROM features GROUP BY product_id, store_id"""
+
+FEATURE_COVERAGE = FEATURE_CTES + f"""
+SELECT product_id, store_id, count(*) AS rows, count(price_lag_1d) AS lag1_rows,
+       count(price_lag_7d) AS lag7_rows, count(price_ma_14d) AS ma14_rows,
+       CAST({_pct("count(price_lag_7d)", "count(*)", 1)} AS DECIMAL(18,1)) AS lag7_pct
+FROM features GROUP BY product_id, store_id"""
+
+WEEKDAY_PROFILE = FEATURE_CTES + f"""
+SELECT product_name, day_of_week, count(*) AS rows, {_mean("y")} AS mean_y
+FROM features WHERE ds IS NOT NULL GROUP BY product_name, day_of_week"""
+
+HISTORY_TIERS = FEATURE_CTES + """
+, per_series AS (SELECT product_id, store_id, min(product_name) AS product_name,
+                        count(*) AS n FROM features GROUP BY product_id, store_id),
+  banded AS (SELECT *, CASE WHEN n = 1 THEN '1' WHEN n <= 6 THEN '2-6'
+                            WHEN n <= 13 THEN '7-13' WHEN n <= 30 THEN '14-30'
+                            ELSE '31+' END AS band FROM per_series)
+SELECT product_name, band, count(*) AS series, CAST(sum(n) AS BIGINT) AS rows,
+       CASE band WHEN '31+' THEN 'modelled' WHEN '14-30' THEN 'later' ELSE 'too_short' END AS plan
+FROM banded GROUP BY product_name, band"""
+
+HIGHEST_PRICES = CLEAN_CTES + """
+SELECT product_name, CAST(rank AS INTEGER) AS rank, record_id, seller, price, snapshot_date
+FROM (SELECT *, row_number() OVER (PARTITION BY product_name
+                                   ORDER BY price DESC, record_id ASC) AS rank FROM fact)
+WHERE rank <= 5"""
+
+DATA_FRESHNESS = CLEAN_CTES + """
+SELECT max(snapshot_date) AS last_updated,
+       CAST(DATE '2026-06-29' - max(snapshot_date) AS INTEGER) AS days_old,
+       CASE WHEN DATE '2026-06-29' - max(snapshot_date) = 0 THEN 'Today'
+            WHEN DATE '2026-06-29' - max(snapshot_date) = 1 THEN 'Yesterday'
+            ELSE CAST(DATE '2026-06-29' - max(snapshot_date) AS VARCHAR) || 'd ago' END AS label
+FROM fact"""
+
+BACKFILL_MISSING_DATES = """
+SELECT ingest_date, count(DISTINCT record_id) AS rows_loaded FROM raw_listings
+WHERE ingest_date NOT IN (SELECT ingest_date FROM load_log WHERE status = 'ok')
+GROUP BY ingest_date"""
+
+QUERIES.update({
+    "cheapest_per_product": CHEAPEST_PER_PRODUCT,
+    "price_spread": PRICE_SPREAD,
+    "competition_levels": COMPETITION_LEVELS,
+    "product_price_stats": PRODUCT_PRICE_STATS,
+    "discounted_listings": DISCOUNTED_LISTINGS,
+    "top_rated_sellers": TOP_RATED_SELLERS,
+    "listing_share": LISTING_SHARE,
+    "recent_price_stats": RECENT_PRICE_STATS,
+    "change_vs_baseline": CHANGE_VS_BASELINE,
+    "check_rating_presence": CHECK_RATING_PRESENCE,
+    "check_blocked_sellers": CHECK_BLOCKED_SELLERS,
+    "check_sparse_ratings": CHECK_SPARSE_RATINGS,
+    "check_recency": CHECK_RECENCY,
+    "check_flat_series": CHECK_FLAT_SERIES,
+    "check_series_gaps": CHECK_SERIES_GAPS,
+    "series_summary": SERIES_SUMMARY,
+    "feature_coverage": FEATURE_COVERAGE,
+    "weekday_profile": WEEKDAY_PROFILE,
+    "history_tiers": HISTORY_TIERS,
+    "highest_prices": HIGHEST_PRICES,
+    "data_freshness": DATA_FRESHNESS,
+    "backfill_missing_dates": BACKFILL_MISSING_DATES,
+})
