@@ -70,3 +70,16 @@ def local_date(ts, tz: str) -> Column:
     """Calendar date of a UTC instant in the named time zone."""
     return F.to_date(F.from_utc_timestamp(_col(ts), tz))
 
+
+
+def money_stddev(c) -> Column:
+    """Aggregate: sample standard deviation of a money column rounded to cents; NULL for
+    fewer than two values. The variance is formed from exact integer sums of cents,
+    (n x sum(c^2) - sum(c)^2) / (n (n - 1)), so it does not depend on the order in which
+    partial sums are merged."""
+    cents = (_col(c) * 100).cast("decimal(38,0)")
+    n = F.count(cents).cast("decimal(38,0)")
+    num = (n * F.sum(cents * cents) - F.sum(cents) * F.sum(cents)).cast("double")
+    den = (n * (n - 1)).cast("double")
+    std = F.sqrt(F.try_divide(num, den)) / 100
+    return F.when(F.count(cents) >= 2, money(std))

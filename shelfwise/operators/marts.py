@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.columns import exact_mean, money, pct_of, rating_status, rounded
+from shelfwise.functions.columns import (exact_mean, money_stddev, pct_of, rating_status,
+                                         rounded)
 from shelfwise.functions.joins import join_small
 from shelfwise.schemas import MONEY
 
@@ -103,7 +104,7 @@ def product_summary(fact: DataFrame) -> DataFrame:
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
         exact_mean("price").alias("avg_price"),
-        money(F.stddev_samp(F.col("price").cast("double"))).alias("price_stddev"),
+        money_stddev("price").alias("price_stddev"),
     )
     # One row per product name; the product set is bounded by the title rule table.
     cheapest = cheapest_listing_per_product(fact)

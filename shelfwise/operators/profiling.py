@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.columns import exact_mean, money, ratio_pct, rounded
+from shelfwise.functions.columns import exact_mean, money, money_stddev, ratio_pct, rounded
 from shelfwise.functions.joins import broadcast_config, join_small
 from shelfwise.functions.quantiles import exact_percentiles
 
@@ -146,7 +146,7 @@ def grouped_price_stats(df: DataFrame, by: str = "product_name") -> DataFrame:
         money(F.min(p)).alias("min_price"),
         exact_mean(p).alias("mean_price"),
         money(F.max(p)).alias("max_price"),
-        money(F.stddev_samp(p.cast("double"))).alias("std_price"))
+        money_stddev(p).alias("std_price"))
     median = exact_percentiles(keyed, "group_value", "price", [0.5], ["_median"])
     return stats.join(median, "group_value", "left").select(
         "group_value", "listings", "min_price", "mean_price",
@@ -257,7 +257,7 @@ def series_summary(features: DataFrame) -> DataFrame:
         F.min("product_name").alias("product_name"), F.min("seller").alias("seller"),
         F.count(F.lit(1)).alias("rows"), F.min("ds").alias("first_ds"),
         F.max("ds").alias("last_ds"), exact_mean("y").alias("mean_y"),
-        money(F.stddev_samp(F.col("y").cast("double"))).alias("std_y"))
+        money_stddev("y").alias("std_y"))
 
 
 def weekday_profile(features: DataFrame) -> DataFrame:

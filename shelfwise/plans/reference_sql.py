@@ -41,6 +41,16 @@ def _pct(num_cents: str, den_cents: str, scale: int = 2) -> str:
             f"ELSE {_dec('-' + _rdiv(n, '-' + d), scale)} END")
 
 
+def _stddev(x: str) -> str:
+    """Aggregate: sample deviation of a cents-valued column from exact integer sums,
+    rounded to cents; NULL for fewer than two values."""
+    c = _cents(x)
+    n = f"count({x})"
+    var = (f"CAST({n} * sum({c} * {c}) - sum({c}) * sum({c}) AS DOUBLE) / "
+           f"CAST({n} * ({n} - 1) AS DOUBLE)")
+    return f"CASE WHEN {n} >= 2 THEN {_round_double(f'sqrt({var}) / 100', 2)} END"
+
+
 def _round_double(x: str, scale: int) -> str:
     """Round a double half away from zero to `scale` places as a decimal."""
     return f"CAST(round({x}, {scale}) AS DECIMAL(18,{scale}))"
@@ -152,7 +162,7 @@ WITH
     SELECT s.*, c.cheapest_seller, c.cheapest_price FROM (
       SELECT product_name, category, count(DISTINCT seller) AS seller_count,
              min(price) AS min_price, max(price) AS max_price, {_mean("price")} AS avg_price,
-             {_round_double("stddev_samp(CAST(price AS DOUBLE))", 2)} AS price_stddev
+             {_stddev("price")} AS price_stddev
       FROM fact GROUP BY product_name, category) s
     LEFT JOIN cheapest c USING (product_name)),
   typical_counts AS (
@@ -496,7 +506,7 @@ WHERE prev_ds IS NOT NULL AND ds <> prev_ds + INTERVAL 1 DAY"""
 SERIES_SUMMARY = FEATURE_CTES + f"""
 SELECT product_id, store_id, min(product_name) AS product_name, min(seller) AS seller,
        count(*) AS rows, min(ds) AS first_ds, max(ds) AS last_ds, {_mean("y")} AS mean_y,
-       {_round_double("stddev_samp(CAST(y AS DOUBLE))", 2)} AS std_y
+       {_stddev("y")} AS std_y
 FROM features GROUP BY product_id, store_id"""
 
 FEATURE_COVERAGE = FEATURE_CTES + f"""
