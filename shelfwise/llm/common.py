@@ -16,6 +16,8 @@ TEXTS_PER_BATCH = 512
 
 # Distinct words whose results a worker keeps; the memory is cleared when it is full.
 WORDS_KEPT = 600_000
+# New words are worked on in portions, which bounds the memory that a portion needs.
+WORDS_AT_ONCE = 10_000
 
 
 def saved(df: DataFrame, purpose: str) -> DataFrame:
@@ -79,8 +81,9 @@ class WordMemory:
         if len(self.values) + len(new) > self.limit:
             self.values = {}
         new = list(new.difference(self.values))
-        if new:
-            self.values.update(zip(new, self.compute(new), strict=True))
+        for at in range(0, len(new), WORDS_AT_ONCE):
+            part = new[at:at + WORDS_AT_ONCE]
+            self.values.update(zip(part, self.compute(part), strict=True))
         return self.values
 
 

@@ -66,9 +66,9 @@ def _piece_probabilities(texts: pd.Series, tokenizer_dir: str | None) -> np.ndar
     names, times = words.index.to_list(), words.to_numpy(float)
     for _ in range(PASSES):
         counts = np.full(len(log_p), SMOOTHING)
-        for at in range(0, len(names), 50_000):
-            counts += expected_counts(pieces.lattice(names[at:at + 50_000]), log_p,
-                                      times[at:at + 50_000])
+        for at in range(0, len(names), 10_000):
+            counts += expected_counts(pieces.lattice(names[at:at + 10_000]), log_p,
+                                      times[at:at + 10_000])
         log_p = np.log(counts / counts.sum())
         log_p[-1] = UNKNOWN_CHARACTER
     return log_p
