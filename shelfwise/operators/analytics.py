@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import exact_mean, pct_of, ratio_pct, rounded
-from shelfwise.functions.joins import join_small
 
 DEC = "decimal(20,0)"
 
@@ -108,7 +107,7 @@ def product_price_stats(summary: DataFrame, fact: DataFrame) -> DataFrame:
         "cheapest_seller", "cheapest_price")
     saved = base.withColumn(
         "savings_pct", ratio_pct(F.col("avg_price") - F.col("cheapest_price"), "avg_price"))
-    return join_small(saved, ratings, "product_name", "left").select(
+    return saved.join(ratings, "product_name", "left").select(
         "product_name", "category", "seller_count", "min_price", "max_price", "avg_price",
         "cheapest_seller", "cheapest_price", "savings_pct", "avg_rating", "avg_reviews")
 

@@ -14,7 +14,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.joins import broadcast_config
 
 
 def _c(c) -> Column:
@@ -46,7 +45,7 @@ def check_accepted_values(df: DataFrame, col: str, values) -> DataFrame:
     rows = df.where(F.col(col).isNotNull())
     if isinstance(values, DataFrame):
         accepted = values.select(F.col(values.columns[0]).alias(col)).distinct()
-        return rows.join(broadcast_config(accepted), col, "left_anti")
+        return rows.join(accepted, col, "left_anti")
     return rows.where(~F.col(col).isin(list(values)))
 
 
@@ -293,7 +292,7 @@ def check_blocked_sellers(clean: DataFrame, series_rules: DataFrame) -> DataFram
     """Deny-listed sellers that still appear among the cleaned listings."""
     deny = (series_rules.where(F.col("action") == "block_seller")
             .select("seller").distinct())
-    return (clean.join(broadcast_config(deny), "seller", "left_semi")
+    return (clean.join(deny, "seller", "left_semi")
             .groupBy("seller").agg(F.count(F.lit(1)).alias("listings")))
 
 
@@ -394,7 +393,7 @@ def quality_report(tables: dict, accepted: dict) -> DataFrame:
             values = (accepted[list_name].select(F.col(accepted[list_name].columns[0])
                                                  .alias(col)).distinct()
                       .withColumn(flag, F.lit(True)))
-            joined = joined.join(broadcast_config(values), col, "left")
+            joined = joined.join(values, col, "left")
             exprs.append(F.count_if(F.col(col).isNotNull() & F.col(flag).isNull()))
             labels.append(("accepted_values", col))
         if exprs:

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import local_date, money, ratio_pct, rounded
-from shelfwise.functions.joins import materialize_small
 from shelfwise.functions.quantiles import exact_percentiles
 from shelfwise.schemas import MONEY, RATING
 
@@ -36,8 +35,6 @@ USED_TITLE_KEYWORDS = (
     "good grade", "open box", "renewed", "pre-owned", "preowned", "used",
 )
 
-# Distinct titles up to this many are matched once and broadcast to the listings.
-TITLE_BROADCAST_MAX = 200_000
 TITLE_KEY = "_title_key"
 RULES_COLUMN = "_title_rules"
 
@@ -50,10 +47,9 @@ def normalized_category(c: str | Column = "category") -> Column:
 def distinct_records(raw: DataFrame) -> DataFrame:
     """One row per record_id.
 
-    Rows that share a record_id are identical copies (replays), so a row-level DISTINCT
-    is the same as keeping one row per record_id; it runs as a hash aggregate over the
-    selected columns, and narrower inputs shuffle less."""
-    return raw.distinct()
+    Rows that share a record_id are identical copies (replays), so any of
+    them will do. Only the columns that a job uses are read and shuffled."""
+    return raw.dropDuplicates(["record_id"])
 
 
 def complete_listings(raw: DataFrame, required=REQUIRED_COLUMNS) -> DataFrame:
@@ -123,13 +119,10 @@ def approx_price_fences(complete: DataFrame, k: float = FENCE_MULTIPLIER,
 def flag_outliers(complete: DataFrame, fences: DataFrame) -> DataFrame:
     """Add strict too-high / too-low flags and the cent-rounded fences to each listing.
 
-    The fence table has one row per category; it is materialized once and broadcast
-    when its size is within the bound, so the listing side is never shuffled for it.
+    The fence table has one row per category.
     """
     small = fences.select("category", "lower_fence", "upper_fence")
-    local = materialize_small(small)
-    side = F.broadcast(local) if local is not None else small
-    joined = complete.join(side, on="category", how="left")
+    joined = complete.join(small, on="category", how="left")
     return (joined
             .withColumn("is_price_too_high",
                         F.coalesce(F.col("price") > F.col("upper_fence"), F.lit(False)))
@@ -195,15 +188,11 @@ def classify(df: DataFrame, rules: DataFrame, keywords=USED_TITLE_KEYWORDS,
     """Add matched_product, matched_rule_id and is_used_title from the listing title.
 
     The title classes are built from `titles` (default: `df` itself) and joined back on
-    the lower-cased title. When their number is within the broadcast bound they are
-    materialized and broadcast, so the listings are not shuffled for the join; beyond
-    it the join is a shuffle join.
+    the lower-cased title.
     """
     classes = title_classes(df if titles is None else titles, rules, keywords)
-    local = materialize_small(classes, TITLE_BROADCAST_MAX)
-    side = F.broadcast(local) if local is not None else classes
     keyed = df.withColumn(TITLE_KEY, F.lower(F.col("title")))
-    return (keyed.join(side, TITLE_KEY, "left")
+    return (keyed.join(classes, TITLE_KEY, "left")
             .withColumn("is_used_title", F.coalesce(F.col("is_used_title"), F.lit(False)))
             .drop(TITLE_KEY))
 
@@ -279,8 +268,3 @@ def cleaning_stages(raw: DataFrame, rules: DataFrame, k: float = FENCE_MULTIPLIE
     complete = complete_listings(raw)
     fences = price_fences(fence_input(raw), k, floors, default_floor)
     return classify(flag_outliers(complete, fences), rules, keywords, titles=raw)
-
-
-def rounded_fence_bounds(fences: DataFrame) -> DataFrame:
-    return fences.select("category", rounded("lower_fence", 2).alias("price_lower_bound"),
-                         rounded("upper_fence", 2).alias("price_upper_bound"))

@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise.functions.columns import money
-from shelfwise.functions.joins import broadcast_config
 
 SERIES = ["product_id", "store_id"]
 
@@ -89,8 +88,8 @@ def eligible_series(features: DataFrame, series_rules: DataFrame,
                     min_obs: int = MIN_OBSERVATIONS) -> DataFrame:
     """Series not from a blocked seller, not blocked themselves, with >= min_obs rows."""
     sellers, pairs = blocked_series_rules(series_rules)
-    kept = (features.join(broadcast_config(sellers), "seller", "left_anti")
-            .join(broadcast_config(pairs), ["product_name", "seller"], "left_anti"))
+    kept = (features.join(sellers, "seller", "left_anti")
+            .join(pairs, ["product_name", "seller"], "left_anti"))
     return (kept.groupBy(*SERIES).agg(
                 F.min("product_name").alias("product_name"), F.min("seller").alias("seller"),
                 F.count(F.lit(1)).alias("n_rows"), F.min("ds").alias("first_ds"),
@@ -122,7 +121,7 @@ def changepoint_scales(series: DataFrame, series_rules: DataFrame,
     overrides = (series_rules.where(F.col("action") == "override")
                  .groupBy("product_name", "seller")
                  .agg(F.first("changepoint_scale").alias("_o")))
-    return (series.join(broadcast_config(overrides), ["product_name", "seller"], "left")
+    return (series.join(overrides, ["product_name", "seller"], "left")
             .withColumn("changepoint_scale", F.coalesce(F.col("_o"), F.lit(default)))
             .drop("_o"))
 
@@ -303,8 +302,8 @@ def future_frame(features: DataFrame, eligible: DataFrame, as_of=None,
     flags = features.where(F.col("ds").isNotNull()).select(
         *SERIES, "ds", F.col("is_on_sale").alias("_s"))
     return (frame.join(flags, SERIES + ["ds"], "left")
-            .withColumn("is_on_sale", F.coalesce(F.col("_s"), F.lit(0)).cast("int"))
-            .drop("_s"))
+            .select(*SERIES, "product_name", "seller", "ds",
+                    F.coalesce(F.col("_s"), F.lit(0)).cast("int").alias("is_on_sale")))
 
 
 def _scores(pred: DataFrame, keys) -> DataFrame:

@@ -14,9 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import exact_mean, pct_of, ratio_pct
-from shelfwise.functions.joins import join_small
 from shelfwise.functions.quantiles import exact_percentiles
-from shelfwise.operators.analytics import listing_share
 
 DEC = "decimal(20,0)"
 DEFAULT_AS_OF = dt.date(2026, 6, 29)
@@ -105,7 +103,7 @@ def price_box_stats(fact: DataFrame, whisker: float = 1.5) -> DataFrame:
          .withColumn("_lo", F.col("q1") - F.lit(whisker) * F.col("iqr"))
          .withColumn("_hi", F.col("q3") + F.lit(whisker) * F.col("iqr")))
     # One row per product: bounded by the product set.
-    joined = join_small(fact.select("product_name", price.alias("p")), q, "product_name")
+    joined = fact.select("product_name", price.alias("p")).join(q, "product_name")
     return joined.groupBy("product_name", "listings", "q1", "median", "q3", "iqr").agg(
         F.min(F.when(F.col("p") >= F.col("_lo"), F.col("p"))).alias("lower_whisker"),
         F.max(F.when(F.col("p") <= F.col("_hi"), F.col("p"))).alias("upper_whisker"),
@@ -207,9 +205,3 @@ def data_freshness(fact: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
         "last_updated", days.alias("days_old"),
         F.when(days == 0, "Today").when(days == 1, "Yesterday")
         .otherwise(F.concat(days.cast("string"), F.lit("d ago"))).alias("label"))
-
-
-def share_of_total(fact: DataFrame, by: str = "rating_status") -> DataFrame:
-    """Count and percent of all listings per value of `by` (see analytics.listing_share)."""
-    return listing_share(fact, by)
-

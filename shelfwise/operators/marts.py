@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import (exact_mean, money_stddev, pct_of, rating_status,
                                          rounded)
-from shelfwise.functions.joins import join_small
 from shelfwise.schemas import MONEY
 
 
@@ -108,7 +107,7 @@ def product_summary(fact: DataFrame) -> DataFrame:
     )
     # One row per product name; the product set is bounded by the title rule table.
     cheapest = cheapest_listing_per_product(fact)
-    return join_small(stats, cheapest, "product_name", "left").select(
+    return stats.join(cheapest, "product_name", "left").select(
         "product_name", "category", "seller_count", "min_price", "max_price", "avg_price",
         "price_stddev", "cheapest_seller", "cheapest_price")
 

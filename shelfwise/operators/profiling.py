@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import exact_mean, money, money_stddev, ratio_pct, rounded
-from shelfwise.functions.joins import broadcast_config, join_small
 from shelfwise.functions.quantiles import exact_percentiles
 
 DEC = "decimal(20,0)"
@@ -125,7 +124,7 @@ def price_histogram(df: DataFrame, by: str = "category", bins: int = 30) -> Data
     ranges = df.groupBy(by).agg(F.min(p).alias("lo"), F.max(p).alias("hi")).withColumn(
         "w", (F.col("hi") - F.col("lo")) / F.lit(bins))
     # One row per group value (category): bounded by the category set.
-    joined = join_small(df.select(by, p.alias("p")), ranges, by)
+    joined = df.select(by, p.alias("p")).join(ranges, by)
     raw_bucket = F.floor(F.try_divide(F.col("p") - F.col("lo"), F.col("w"))) + 1
     bucket = F.when(F.col("w") == 0, F.lit(1)).otherwise(
         F.least(raw_bucket, F.lit(bins))).cast("int")
@@ -150,7 +149,7 @@ def grouped_price_stats(df: DataFrame, by: str = "product_name") -> DataFrame:
     median = exact_percentiles(keyed, "group_value", "price", [0.5], ["_median"])
     return stats.join(median, "group_value", "left").select(
         "group_value", "listings", "min_price", "mean_price",
-        money(F.col("_median")).alias("median_price"), "max_price", "std_price")
+        money(F.col("_median").cast("decimal(18,6)")).alias("median_price"), "max_price", "std_price")
 
 
 def highest_prices(df: DataFrame, k: int = 5) -> DataFrame:
@@ -205,7 +204,7 @@ def blocked_sellers(series_rules: DataFrame) -> DataFrame:
 
 def best_covered_seller(features: DataFrame, series_rules: DataFrame) -> DataFrame:
     """Per product, the non-blocked seller with the most rows (ties: smaller seller)."""
-    kept = features.join(broadcast_config(blocked_sellers(series_rules)), "seller", "left_anti")
+    kept = features.join(blocked_sellers(series_rules), "seller", "left_anti")
     counts = kept.groupBy("product_name", "seller").agg(F.count(F.lit(1)).alias("rows"))
     return (counts.groupBy("product_name")
             .agg(F.min(F.struct((-F.col("rows")).alias("neg"), "seller")).alias("_b"))

@@ -4,6 +4,7 @@ union by name, calendar spines, blank-to-NULL and URL breakdowns."""
 from __future__ import annotations
 
 import datetime as dt
+import math
 import re
 from functools import reduce
 
@@ -104,18 +105,21 @@ def union_tables(tables: dict, include=None, exclude=None, types: dict | None =
     return reduce(DataFrame.unionByName, parts)
 
 
+SECONDS = {"hour": 3600, "minute": 60, "second": 1}
+
+
 def date_spine(spark: SparkSession, unit: str, start, end) -> DataFrame:
     """One row per period from `start` up to, but excluding, `end` ('day', 'week',
     'month', 'hour', ...). Built on a 0..n-1 integer range."""
-    s = dt.date.fromisoformat(start) if isinstance(start, str) else start
-    e = dt.date.fromisoformat(end) if isinstance(end, str) else end
+    kind = dt.datetime if unit in SECONDS else dt.date
+    s = kind.fromisoformat(start) if isinstance(start, str) else start
+    e = kind.fromisoformat(end) if isinstance(end, str) else end
     days = (e - s).days
     approx = {"day": 1, "week": 7, "month": 28, "quarter": 89, "year": 365}
     if unit in approx:
         n = max(days // approx[unit] + 1, 0)
     else:
-        per_day = {"hour": 24, "minute": 1440, "second": 86400}[unit]
-        n = max(days * per_day, 0)
+        n = max(math.ceil((e - s).total_seconds() / SECONDS[unit]), 0)
     rng = spark.range(0, n)
     if unit in ("day", "week"):
         step = 1 if unit == "day" else 7

@@ -57,11 +57,14 @@ class MartInputs:
 
     @cached_property
     def clean(self) -> DataFrame:
-        """The cleaned listings, written once to the shared checkpoint folder and read
-        back: every mart, scalar subquery and check of the job then starts from the
-        written table instead of re-running the cleaning."""
-        return write_once(cleaning.clean_listings(self.raw, self.rules),
-                          new_work_folder(self.spark, "clean-listings"))
+        """The cleaned listings. A job with one consumer reads just the columns it needs."""
+        return cleaning.clean_listings(self.raw, self.rules)
+
+    def share_clean(self) -> MartInputs:
+        """For jobs that use the cleaned listings several times: writes them once to the
+        shared checkpoint folder, so that the cleaning does not run for each use."""
+        self.__dict__["clean"] = write_once(self.clean, new_work_folder(self.spark, "clean-listings"))
+        return self
 
     @cached_property
     def fact(self) -> DataFrame:

@@ -22,7 +22,7 @@ from shelfwise.sources import lake, search
 from shelfwise.sources.tables import read_table
 
 AS_OF_DATE = dt.date(2026, 6, 29)
-AS_OF_INSTANT = dt.datetime(2026, 6, 29, 0, 0, 0)
+AS_OF_INSTANT = dt.datetime(2026, 6, 29, tzinfo=dt.UTC)
 
 
 def _m(spark: SparkSession, root: str) -> MartInputs:
@@ -87,15 +87,15 @@ def product_summary(spark, root):
 
 
 def typical_series_price(spark, root):
-    return _m(spark, root).typical
+    return _m(spark, root).share_clean().typical
 
 
 def daily_series_price(spark, root):
-    return _m(spark, root).daily
+    return _m(spark, root).share_clean().daily
 
 
 def series_features(spark, root):
-    return _m(spark, root).features
+    return _m(spark, root).share_clean().features
 
 
 # --- analytical queries --------------------------------------------------------------------
@@ -117,7 +117,7 @@ def discounted_listings(spark, root, scope: str = "latest"):
 
 
 def product_price_stats(spark, root):
-    return _m(spark, root).price_stats
+    return _m(spark, root).share_clean().price_stats
 
 
 def change_vs_previous(spark, root):
@@ -168,7 +168,7 @@ def rating_status_counts(spark, root):
 # --- insights ------------------------------------------------------------------------------
 
 def best_deals(spark, root, category: str | None = None):
-    return insights.best_deals(_m(spark, root).price_stats, category)
+    return insights.best_deals(_m(spark, root).share_clean().price_stats, category)
 
 
 def period_change(spark, root, start=None, end=None, category: str | None = None):
@@ -181,11 +181,11 @@ def category_trend(spark, root, grain: str = "auto"):
 
 
 def price_box_stats(spark, root):
-    return insights.price_box_stats(_m(spark, root).fact)
+    return insights.price_box_stats(_m(spark, root).share_clean().fact)
 
 
 def market_highlights(spark, root, category: str | None = None):
-    m = _m(spark, root)
+    m = _m(spark, root).share_clean()
     return insights.market_highlights(
         analytics.recent_price_stats(m.changes), m.summary,
         analytics.change_vs_previous(m.changes), analytics.change_vs_baseline(m.changes),
@@ -227,7 +227,7 @@ def value_counts(spark, root, column: str = "seller", where=None, limit=None):
 
 
 def discount_audit(spark, root):
-    return profiling.discount_audit(_m(spark, root).features)
+    return profiling.discount_audit(_m(spark, root).share_clean().features)
 
 
 def price_histogram(spark, root, bins: int = 30):
@@ -243,41 +243,41 @@ def highest_prices(spark, root, k: int = 5):
 
 
 def seller_exclusion_impact(spark, root, pattern: str = "import"):
-    return profiling.seller_exclusion_impact(_m(spark, root).features, pattern)
+    return profiling.seller_exclusion_impact(_m(spark, root).share_clean().features, pattern)
 
 
 def history_tiers(spark, root):
-    return profiling.history_tiers(_m(spark, root).features)
+    return profiling.history_tiers(_m(spark, root).share_clean().features)
 
 
 def best_covered_seller(spark, root):
-    m = _m(spark, root)
+    m = _m(spark, root).share_clean()
     return profiling.best_covered_seller(m.features, m.series_rules)
 
 
 def cleaning_funnel(spark, root):
-    m = _m(spark, root)
+    m = _m(spark, root).share_clean()
     return profiling.cleaning_funnel(m.raw, cleaning.cleaning_stages(m.raw, m.rules), m.daily)
 
 
 def feature_coverage(spark, root):
-    return profiling.feature_coverage(_m(spark, root).features)
+    return profiling.feature_coverage(_m(spark, root).share_clean().features)
 
 
 def series_summary(spark, root):
-    return profiling.series_summary(_m(spark, root).features)
+    return profiling.series_summary(_m(spark, root).share_clean().features)
 
 
 def weekday_profile(spark, root):
-    return profiling.weekday_profile(_m(spark, root).features)
+    return profiling.weekday_profile(_m(spark, root).share_clean().features)
 
 
 def price_correlations(spark, root, min_rows: int = 10):
-    return profiling.price_correlations(_m(spark, root).features, min_rows)
+    return profiling.price_correlations(_m(spark, root).share_clean().features, min_rows)
 
 
 def sale_effect(spark, root):
-    return profiling.sale_effect(_m(spark, root).features)
+    return profiling.sale_effect(_m(spark, root).share_clean().features)
 
 
 # --- checks --------------------------------------------------------------------------------
@@ -291,18 +291,18 @@ def check_rating_presence(spark, root):
 
 
 def check_same_frequencies(spark, root):
-    m = _m(spark, root)
+    m = _m(spark, root).share_clean()
     return checks.check_same_frequencies(m.clean, "seller", m.fact, "seller").select(
         "side", F.col("value").alias("seller"), "listings")
 
 
 def check_equal_rowcount(spark, root):
-    m = _m(spark, root)
+    m = _m(spark, root).share_clean()
     return checks.check_equal_rowcount(m.clean, m.fact, ["snapshot_date"])
 
 
 def check_fewer_rows(spark, root):
-    m = _m(spark, root)
+    m = _m(spark, root).share_clean()
     return checks.check_fewer_rows(m.daily, m.fact, ["product_id"])
 
 
@@ -329,7 +329,7 @@ def check_blocked_sellers(spark, root):
 
 
 def check_flat_series(spark, root):
-    return checks.check_flat_series(_m(spark, root).features)
+    return checks.check_flat_series(_m(spark, root).share_clean().features)
 
 
 def check_sparse_ratings(spark, root, at_least: float = 0.5, at_most: float = 1.0):
@@ -350,7 +350,7 @@ def check_basket_references(spark, root):
 
 
 def check_series_gaps(spark, root):
-    return checks.check_series_gaps(_m(spark, root).features)
+    return checks.check_series_gaps(_m(spark, root).share_clean().features)
 
 
 def check_repeated_record_ids(spark, root):
@@ -364,7 +364,7 @@ def accepted_lists(m: MartInputs) -> dict:
 
 def run_quality_suite(spark, root):
     """The 32 checks over the built marts, one row per check."""
-    m = _m(spark, root)
+    m = _m(spark, root).share_clean()
     built = {"clean_listings": m.clean, "product_dimension": m.products,
              "store_dimension": m.stores, "price_fact": m.fact,
              "daily_price_changes": m.changes, "series_features": m.features}
@@ -384,13 +384,11 @@ def deduplicate_raw_listings(spark, root):
 
 def seller_category_pivot(spark, root):
     """Listings per seller with one count column per basket category."""
-    m = _m(spark, root)
+    m = _m(spark, root).share_clean()
     # The basket is a configuration table of tracked products; its categories name the
-    # output columns, in the basket's order of first appearance.
+    # output columns, in the order of their first basket_id.
     cats = [r["category"] for r in (
-        m.basket.withColumn("_pos", F.monotonically_increasing_id())
-        .groupBy("category").agg(F.min("_pos").alias("_p")).orderBy("_p")
-        .limit(1000).collect())]
+        m.basket.groupBy("category").agg(F.min("basket_id").alias("_p")).orderBy("_p").collect())]
     pivot = tables.pivot_table(m.fact, ["seller"], "category", cats, agg="sum")
     total = m.fact.groupBy("seller").agg(F.count(F.lit(1)).alias("total"))
     return pivot.join(total, "seller").select(
@@ -398,6 +396,15 @@ def seller_category_pivot(spark, root):
         "total")
 
 
+def approx_daily_sellers(spark, root):
+    """Listings and about how many sellers offered them, per day and category. The sketch
+    errs by about 1%, far less than the day-to-day changes it is watched for."""
+    return (_m(spark, root).fact.where(F.col("snapshot_date").isNotNull())
+            .groupBy("snapshot_date", "category")
+            .agg(F.count(F.lit(1)).alias("listings"),
+                 F.approx_count_distinct("seller", 0.01).alias("sellers_estimate")))
+
+
 def unpivot_listing_metrics(spark, root):
     return tables.unpivot_table(
         _m(spark, root).fact, ["record_id"], cast_to="decimal(18,2)",
@@ -420,7 +427,7 @@ def url_breakdown(spark, root, param: str = "utm_source"):
 
 def series_missing_days(spark, root):
     """Calendar days inside each series' span without a daily price."""
-    daily = _m(spark, root).daily.where(F.col("snapshot_date").isNotNull())
+    daily = _m(spark, root).share_clean().daily.where(F.col("snapshot_date").isNotNull())
     spans = daily.groupBy("product_id", "store_id").agg(
         F.min("snapshot_date").alias("lo"), F.max("snapshot_date").alias("hi"))
     # One row per calendar day of each series' own span: bounded by the span length.
@@ -436,7 +443,7 @@ class ForecastInputs:
     """The forecasting chain of one folder, built lazily and at most once."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.m = _m(spark, root)
+        self.m = _m(spark, root).share_clean()
         self.spark = spark
         self._cache = {}
 

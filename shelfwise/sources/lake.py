@@ -49,7 +49,8 @@ def _touch(spark: SparkSession, path: str) -> None:
 # --- versioned tables -------------------------------------------------------------------------
 
 def _new_version() -> str:
-    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    """Names sort by the time of writing, to the nanosecond."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 def committed_versions(spark: SparkSession, table_path: str) -> list[str]:
@@ -183,16 +184,6 @@ def apply_retention(raw: DataFrame, as_of, days: int = 90) -> DataFrame:
     return raw.where(F.col("ingested_at").isNull() | (F.col("ingested_at") >= limit))
 
 
-def expire_listings(spark: SparkSession, table_path: str, as_of, days: int = 90) -> DataFrame:
-    """Replace the stored raw table with its retained rows (a new committed version);
-    lake files are untouched. Returns the retained rows."""
-    current = read_current(spark, table_path, RAW_LISTINGS)
-    if current is None:
-        raise FileNotFoundError(f"no committed version under {table_path}")
-    path, _ = replace_table(apply_retention(current, as_of, days), table_path)
-    return spark.read.schema(RAW_LISTINGS).parquet(path)
-
-
 # --- exports ----------------------------------------------------------------------------------
 
 def _nan_to_null(df: DataFrame) -> DataFrame:

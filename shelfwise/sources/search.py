@@ -6,16 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import local_date
-from shelfwise.functions.joins import broadcast_config
 from shelfwise.schemas import SEARCH_PAYLOAD
 
 RESULTS_PER_SEARCH = 40
 LOCAL_TZ = "Pacific/Auckland"
+NUMERIC_TEXT = r"^\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*$"
 
 
 def _number(c: Column) -> Column:
     """A JSON number or quoted numeric text as a double; anything else is NULL."""
-    return c.try_cast("double")
+    return F.when(c.rlike(NUMERIC_TEXT), c.try_cast("double"))
 
 
 def _positive_or_null(c: Column) -> Column:
@@ -39,7 +39,7 @@ def read_search_results(responses: DataFrame, basket: DataFrame,
         "response_id", "basket_id", "fetched_at",
         F.posexplode(F.slice("results", 1, limit)).alias("result_index", "r"))
     names = basket.select("basket_id", F.col("name").alias("product_name"), "category")
-    return kept.join(broadcast_config(names), "basket_id", "left")
+    return kept.join(names, "basket_id", "left")
 
 
 def parse_listings(results: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:

@@ -47,20 +47,17 @@ def test_tables_equal_with_rounding(spark):
     assert checks.check_tables_equal(a, b).count() == 2
 
 
-def test_disjoint_ranges(spark):
-    d = dt.date
-    ok = spark.createDataFrame([(1, d(2026, 1, 1), d(2026, 2, 1)), (1, d(2026, 2, 1), None)],
-                               "sub int, lo date, hi date")
-    assert checks.check_disjoint_ranges(ok, "lo", "hi", "sub", "not_allowed").count() == 1
-    gap = spark.createDataFrame([(1, d(2026, 1, 1), d(2026, 1, 20)),
-                                 (1, d(2026, 2, 1), d(2026, 3, 1))],
-                                "sub int, lo date, hi date")
-    assert checks.check_disjoint_ranges(gap, "lo", "hi", "sub", "allowed").count() == 0
-    assert checks.check_disjoint_ranges(gap, "lo", "hi", "sub", "not_allowed").count() == 1
-    overlap = spark.createDataFrame([(1, d(2026, 1, 1), d(2026, 2, 10)),
-                                     (1, d(2026, 2, 1), d(2026, 3, 1))],
-                                    "sub int, lo date, hi date")
-    assert checks.check_disjoint_ranges(overlap, "lo", "hi", "sub").count() == 1
+def test_price_periods_are_disjoint(spark):
+    """One listing's price periods: touching, apart, and on top of each other."""
+    def faults(periods, gaps):
+        rows = [("cam-7", dt.date(2026, 4, a), dt.date(2026, 4, b)) for a, b in periods]
+        table = spark.createDataFrame(rows, "listing string, valid_from date, valid_to date")
+        return checks.check_disjoint_ranges(table, "valid_from", "valid_to", "listing", gaps).count()
+
+    assert faults([(3, 9), (9, 14), (14, 20)], "not_allowed") == 0
+    assert faults([(3, 9), (11, 14)], "allowed") == 0
+    assert faults([(3, 9), (11, 14)], "not_allowed") == 1
+    assert faults([(3, 12), (11, 14), (13, 20)], "allowed") == 2
 
 
 def test_sequence_not_constant_blank_recency_references(spark):
@@ -82,41 +79,47 @@ def test_sequence_not_constant_blank_recency_references(spark):
     assert [r["pid"] for r in orphans] == [3]
 
 
-def test_surrogate_key_and_dedup(spark):
-    df = spark.createDataFrame([("a", None, "c")], "c1 string, c2 string, c3 string")
-    out = tables.with_surrogate_key(df, ["c1", "c2", "c3"]).first()["surrogate_key"]
-
-    assert out == hashlib.md5(b"a-_dbt_utils_surrogate_key_null_-c").hexdigest()
-    empty = tables.with_surrogate_key(df, ["c1", "c2"], null_as_empty=True).first()[-1]
-    assert empty == hashlib.md5(b"a-").hexdigest()
-    ev = spark.createDataFrame([(1, "play", 1), (1, "play", 3), (2, "stop", 1)],
-                               "user_id int, event string, version int")
-    top = tables.deduplicate(ev, ["user_id"], [F.col("version").desc()]).collect()
-    assert sorted((r["user_id"], r["version"]) for r in top) == [(1, 3), (2, 1)]
-
-
-def test_pivot_unpivot_union(spark):
-    df = spark.createDataFrame([("S", "red"), ("S", "blue"), ("M", "red"), ("L", "it's")],
-                               "size string, color string")
-    p = {r["size"]: r for r in tables.pivot_table(df, ["size"], "color",
-                                                  ["red", "blue", "it's"]).collect()}
-    assert p["S"]["red"] == 1 and p["M"]["blue"] == 0 and p["L"]["it_s"] == 1
-    wide = spark.createDataFrame([(1, dt.date(2026, 1, 1), "ok", None)],
-                                 "id int, created date, status string, seg string")
-    long = tables.unpivot_table(wide, ["id"], remove=["created"]).collect()
-    assert sorted((r["field_name"], r["value"]) for r in long) == [("seg", None),
-                                                                    ("status", "ok")]
-    t1 = spark.createDataFrame([(1, "a", 7)], "id int, name string, fav int")
-    t2 = spark.createDataFrame([(2, "green", "8")], "id int, color string, fav string")
-    u = tables.union_tables({"t1": t1, "t2": t2})
-    assert u.columns == ["id", "name", "fav", "color", "source_table"]
-    assert dict(u.dtypes)["fav"] == "int"
-    assert u.count() == 2
+def test_listing_key_and_newest_offer(spark):
+    offers = spark.createDataFrame(
+        [("Bazaar Hub", None, 899.0, 4), ("Bazaar Hub", None, 849.0, 9), ("Nook", "used", 700.0, 2)],
+        "seller string, condition string, price double, day int")
+    keyed = tables.with_surrogate_key(offers, ["seller", "condition"]).where("day = 2").first()
+    assert keyed["surrogate_key"] == hashlib.md5(b"Nook-used").hexdigest()
+    blank = tables.with_surrogate_key(offers, ["seller", "condition"], null_as_empty=True)
+    assert blank.where("day = 4").first()["surrogate_key"] == hashlib.md5(b"Bazaar Hub-").hexdigest()
+    newest = tables.deduplicate(offers, ["seller"], [F.col("day").desc()]).collect()
+    assert {r["seller"]: r["price"] for r in newest} == {"Bazaar Hub": 849.0, "Nook": 700.0}
+
+
+def test_pivot_keeps_every_category(spark):
+    categories = [f"kind {i}" for i in range(1001)]
+    listings = spark.createDataFrame(
+        [("Nook", "kind 0"), ("Nook", "kind 0"), ("Nook", "kind 1000")], "seller string, category string")
+    counts = tables.pivot_table(listings, ["seller"], "category", categories).first()
+    assert len(counts) == 1002
+    assert (counts["kind_0"], counts["kind_500"], counts["kind_1000"]) == (2, 0, 1)
+
+
+def test_unpivot_and_union_of_listings(spark):
+    listing = spark.createDataFrame([("r1", 4.5, None, "Nook")],
+                                    "record_id string, rating double, old_price double, seller string")
+    metrics = tables.unpivot_table(listing, ["record_id"], remove=["seller"]).collect()
+    assert {r["field_name"]: r["value"] for r in metrics} == {"rating": "4.5", "old_price": None}
+    older = spark.createDataFrame([("r0", "12", 3)], "record_id string, reviews string, position int")
+    newer = spark.createDataFrame([("r1", 15)], "record_id string, reviews long")
+    both = tables.union_tables({"newer": newer, "older": older})
+    assert {r["record_id"]: (r["position"], r["source_table"]) for r in both.collect()} == {
+        "r0": (3, "older"), "r1": (None, "newer")}
+
+
+def test_hourly_spine_of_half_a_day(spark):
+    hours = tables.date_spine(spark, "hour", "2026-04-05 00:00:00", "2026-04-05 12:00:00")
+    assert hours.count() == 12
 
 
 def test_date_spine_blanks_and_urls(spark):
-    spine = tables.date_spine(spark, "day", "2026-01-01", "2026-01-10")
-    assert spine.count() == 9
+    spine = tables.date_spine(spark, "day", "2026-03-30", "2026-04-06")
+    assert spine.count() == 7
     df = spark.createDataFrame([("", "x", 1), ("  ", "", 2)], "a string, b string, n int")
     out = tables.blanks_to_null(df).collect()
     assert out[0]["a"] is None and out[1]["a"] == "  " and out[1]["b"] is None
