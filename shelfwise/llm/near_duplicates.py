@@ -36,6 +36,7 @@ PERCENT = 80
 KEYS_PER_SIDE = 12
 HASHES_PER_KEY = 3
 BLOCK_SHINGLES = 4_000_000
+SHINGLES_AT_ONCE = 1_024  # keeps the orders of all hashes in the processor's cache
 
 MULTIPLIERS = np.random.default_rng(20).integers(1 << 62, size=64, dtype=np.uint64) * 2 + 1
 HASH_SEEDS = (np.random.default_rng(21).integers(
@@ -80,12 +81,14 @@ class Shingles:
 def half_keys(shingles: np.ndarray) -> np.ndarray:
     """The keys of both collections: each combines the minima of a few random orders."""
     low = (shingles >> np.uint64(16)).astype(np.uint32)
-    minima = np.empty(HASH_SEEDS.shape[1], np.uint64)
-    for i, (a, b) in enumerate(HASH_SEEDS.T):
-        order = (low ^ a) * b
+    a, b = HASH_SEEDS[:, :, None]
+    minima = np.full(HASH_SEEDS.shape[1], np.iinfo(np.uint32).max, np.uint32)
+    for at in range(0, len(low), SHINGLES_AT_ONCE):
+        order = (low[at:at + SHINGLES_AT_ONCE] ^ a) * b
         order ^= order >> np.uint32(15)
         order *= a
-        minima[i] = order.min()
+        np.minimum(minima, order.min(axis=1), out=minima)
+    minima = minima.astype(np.uint64)
     parts = minima.reshape(-1, HASHES_PER_KEY)
     keys = np.arange(len(parts), dtype=np.uint64)
     for column in parts.T:
