@@ -107,13 +107,15 @@ def estimate_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
 
     Where bad text scores lowest, the unlabelled sample holds only good text above a
     threshold, and there the ratio of both samples' shares above it is the prior. The
-    threshold with the smallest ratio is taken, after adding the margin of its counts.
+    threshold with the smallest ratio is taken, after adding its standard error.
     """
     grid = np.unique(good)
     above_good = 1 - np.searchsorted(np.sort(good), grid) / len(good)
     above_other = 1 - np.searchsorted(np.sort(unlabelled), grid) / len(unlabelled)
-    margin = np.sqrt(1 / len(good)) + np.sqrt(1 / len(unlabelled))
-    best = np.argmin((above_other + margin) / above_good)
+    ratio = np.maximum(above_other, 1 / len(unlabelled)) / above_good
+    error = np.sqrt((1 / above_good - 1) / len(good)
+                    + (1 / np.maximum(above_other, 1 / len(unlabelled)) - 1) / len(unlabelled))
+    best = np.argmin(ratio * (1 + error))
     return float(np.clip(above_other[best] / above_good[best], 0.01, 0.99))
 
 

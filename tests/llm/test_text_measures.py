@@ -116,18 +116,18 @@ def test_rule_order_does_not_change_the_verdict(spark):
 
 
 def test_quality_is_learnt_without_bad_examples(spark):
-    rows = documents(600)
+    rows = documents(2400)
     # Every fourth text is shouted and full of marks: made up to be recognisably bad.
     docs = [(i, (text or "").upper().replace(" ", "!! ") if i % 4 == 0 else text)
-            for i, (_, text, *_) in enumerate(rows[:600])]
+            for i, (_, text, *_) in enumerate(rows[:2400])]
     table = spark.createDataFrame(docs, "doc_id long, text string")
     known = table.filter("doc_id % 3 <> 1")
     model = quality_model.train_quality_model(known.filter("doc_id % 4 <> 0"), known)
     assert 0.6 < model.prior < 0.9
     found = quality_model.score_quality(table, model).filter("doc_id % 3 = 1").collect()
     assert np.mean([(r["quality_score"] >= 0.5) == (r["doc_id"] % 4 != 0) for r in found]) > 0.95
-    odd = quality_model.score_quality(spark.createDataFrame(rows[600:], SCHEMA), model).collect()
-    assert len(odd) == len(rows) - 600 and all(0 <= r["quality_score"] <= 1 for r in odd)
+    odd = quality_model.score_quality(spark.createDataFrame(rows[2400:], SCHEMA), model).collect()
+    assert len(odd) == len(rows) - 2400 and all(0 <= r["quality_score"] <= 1 for r in odd)
 
 
 def test_quality_without_texts_to_learn_from(spark):
