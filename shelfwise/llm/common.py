@@ -14,8 +14,9 @@ from shelfwise.session import new_work_folder
 # Documents are handed to Python in small batches: very long texts then stay in bounds.
 TEXTS_PER_BATCH = 512
 
-# Distinct words whose results a worker keeps; the memory is cleared when it is full.
-WORDS_KEPT = 600_000
+# Distinct words whose results a worker keeps; the memory is cleared when it is full. Common
+# words come back at once, and rare ones are not worth their room beside the executor's heap.
+WORDS_KEPT = 200_000
 # New words are worked on in portions, which bounds the memory that a portion needs.
 WORDS_AT_ONCE = 10_000
 

@@ -41,6 +41,8 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None,
     end = END_TOKEN.to_bytes(4, "little")
 
     def start():
+        # Each core has a task of its own; more threads would only take memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokens = TokenIds(path)
 
         def cut(batch: pa.RecordBatch) -> pa.RecordBatch:

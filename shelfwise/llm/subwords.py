@@ -22,6 +22,7 @@ LATIN, MARKS = "A-Za-zÀ-ÖØ-öø-ÿ", r"\x00-@\[-`{-¿"
 WORD = re.compile(f"{SPACE}*(?:[{LATIN}]+(?=[{MARKS}{SPACE}]|$)|[{MARKS}]+(?=[{LATIN}{SPACE}]|$)"
                   f"|[^{SPACE}]+)|{SPACE}+")
 UNKNOWN_PENALTY = 10.0
+WORDS_KEPT = 600_000  # seeking the best pieces is costly, so more words are remembered
 
 
 class SubwordCodec:
@@ -37,7 +38,7 @@ class SubwordCodec:
             self.texts[i] = bytes([byte])
         unknown = min(self.vocabulary.scores[i] for i in self.vocabulary.ordinary)
         self.scores = np.array(self.vocabulary.scores + [unknown - UNKNOWN_PENALTY])
-        self.memory = WordMemory(self._best_pieces)
+        self.memory = WordMemory(self._best_pieces, WORDS_KEPT)
 
     def _best_pieces(self, words: list[str]) -> list[bytes]:
         """Packed ids of each word's best pieces; equal sums go to the longer last piece."""
