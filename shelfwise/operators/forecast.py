@@ -34,6 +34,7 @@ MIN_OBSERVATIONS = 31
 MIN_FIT_ROWS = 20
 HOLDOUT_DAYS = 14
 HORIZON_DAYS = 14
+MAX_FAILED_SHARE = 0.2  # a prediction run in which so many series fail is not published
 TUNING_GRID = (0.01, 0.05, 0.1, 0.2, 0.3)
 TUNE_MIN_MAPE, TUNE_MAX_MAPE, ADOPT_MIN_GAIN = 5.0, 15.0, 1.0
 TIER_A_BELOW, TIER_B_BELOW = 5.0, 15.0
@@ -71,6 +72,7 @@ MODEL_SCHEMA = T.StructType([
     T.StructField("sigma", T.DoubleType()),
     T.StructField("cp_rate", T.DoubleType()),
     T.StructField("delta_scale", T.DoubleType()),
+    T.StructField("settled", T.BooleanType()),  # false: the fit still moved when it ended
 ])
 
 
@@ -168,6 +170,7 @@ def fit_series(days: np.ndarray, y: np.ndarray, sale: np.ndarray, scale: float)
     delta = np.full(len(cps), scale)
     sigma2 = max(float(np.var(yy)), SIGMA_FLOOR ** 2)
     beta = np.zeros(X.shape[1])
+    converged = False
     for _ in range(FIT_ITERATIONS):
         # Laplace prior as an adaptive ridge: |d| / scale ~ d^2 / (2 scale |d_prev|).
         w_delta = 1.0 / (scale * (np.abs(delta) + 1e-4))
@@ -175,7 +178,7 @@ def fit_series(days: np.ndarray, y: np.ndarray, sale: np.ndarray, scale: float)
         new = np.linalg.solve(XtX / sigma2 + np.diag(D), Xty / sigma2)
         resid = yy - X @ new
         sigma2 = max(float(np.mean(resid ** 2)), SIGMA_FLOOR ** 2)
-        converged = np.max(np.abs(new - beta)) < FIT_TOLERANCE
+        converged = bool(np.max(np.abs(new - beta)) < FIT_TOLERANCE)
         beta = new
         delta = beta[p_fixed:]
         if converged:
@@ -189,6 +192,7 @@ def fit_series(days: np.ndarray, y: np.ndarray, sale: np.ndarray, scale: float)
         "changepoints": [float(v) for v in cps], "deltas": [float(v) for v in delta],
         "sigma": float(np.sqrt(sigma2)), "cp_rate": float(len(cps)),
         "delta_scale": float(np.mean(np.abs(delta))) if len(delta) else 0.0,
+        "settled": converged,
     }
 
 
@@ -201,7 +205,7 @@ def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
     }
     empty = {"t0": None, "t_span": None, "y_scale": None, "k": None, "m": None,
              "beta_sale": None, "seasonal": None, "changepoints": None, "deltas": None,
-             "sigma": None, "cp_rate": None, "delta_scale": None}
+             "sigma": None, "cp_rate": None, "delta_scale": None, "settled": None}
     if len(pdf) < MIN_FIT_ROWS:
         row.update(status="failed", error=f"too few rows: {len(pdf)} < {MIN_FIT_ROWS}", **empty)
     else:
@@ -498,7 +502,7 @@ def series_diagnostics(split: DataFrame, scores: DataFrame, thin_below: int = 30
 
 
 def run_report(train_status: DataFrame, predict_status: DataFrame,
-               max_predict_failure: float = 0.2) -> DataFrame:
+               max_predict_failure: float = MAX_FAILED_SHARE) -> DataFrame:
     """Succeeded and failed series per run and whether the run passes: training only
     with no failures, prediction below `max_predict_failure` of series failed.
 

@@ -146,13 +146,17 @@ def daily_series_price(fact: DataFrame, typical: DataFrame) -> DataFrame:
     """One listing per series and day: the one nearest the typical price, then the
     cheapest, then the smallest record_id. variant_count counts the day's listings."""
     series = ["product_id", "store_id"]
-    joined = fact.join(typical.select(*series, "typical_price_bucket"), series, "left")
+    # Listings of one price are equally near, so each price keeps its smallest record_id
+    # before anything is shuffled. A series with very many listings then stays small.
+    first = F.min(F.struct("record_id", "product_name", "category", "seller", "old_price",
+                           "discount_pct", "rating", "reviews", "rating_status"))
+    prices = (fact.groupBy(*series, "snapshot_date", "price")
+              .agg(first.alias("_f"), F.count(F.lit(1)).alias("_n")))
+    joined = prices.join(typical.select(*series, "typical_price_bucket"), series, "left")
     keep = F.min(F.struct(
-        F.abs(F.col("price") - F.col("typical_price_bucket")).alias("dist"),
-        "price", "record_id", "product_name", "category", "seller", "old_price",
-        "discount_pct", "rating", "reviews", "rating_status"))
+        F.abs(F.col("price") - F.col("typical_price_bucket")).alias("dist"), "price", "_f.*"))
     agg = (joined.groupBy(*series, "snapshot_date")
-           .agg(keep.alias("_k"), F.count(F.lit(1)).alias("variant_count")))
+           .agg(keep.alias("_k"), F.sum("_n").alias("variant_count")))
     return agg.select(
         *series, "snapshot_date",
         *[F.col("_k")[c].alias(c) for c in

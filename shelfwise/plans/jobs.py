@@ -363,12 +363,13 @@ def accepted_lists(m: MartInputs) -> dict:
 
 
 def run_quality_suite(spark, root):
-    """The 32 checks over the built marts, one row per check."""
+    """The 32 checks over the built marts, one row per check, written as a report."""
     m = _m(spark, root).share_clean()
     built = {"clean_listings": m.clean, "product_dimension": m.products,
              "store_dimension": m.stores, "price_fact": m.fact,
              "daily_price_changes": m.changes, "series_features": m.features}
-    return checks.quality_report(built, accepted_lists(m))
+    return write_once(checks.quality_report(built, accepted_lists(m)),
+                      new_work_folder(spark, "quality-report"))
 
 
 # --- table operators -----------------------------------------------------------------------
@@ -487,20 +488,32 @@ class ForecastInputs:
         return self._get("run_date", lambda: F.date_add(
             self.features.select(F.max("ds")).scalar(), 1))
 
-    def published(self):
-        """Forecast rows written once to a fresh table and read back."""
+    def published(self, table_path: str | None = None):
+        """Forecast rows, published to `table_path` (default: a fresh table) and read back."""
         def build():
-            folder = new_work_folder(self.spark, "forecasts")
+            folder = table_path or new_work_folder(self.spark, "forecasts")
             scores = _materialize(self.scores, new_work_folder(self.spark, "scores"))
             models = _materialize(self.models, new_work_folder(self.spark, "models"))
             rows = forecast.forecast_rows(models, self.frame, scores, self.run_date)
-            path, _ = lake.replace_table(rows, folder, keep_previous_if_empty=True)
+            path, _ = replace_forecasts(rows, models, folder)
             if path is None:
                 return self.spark.createDataFrame([], rows.schema)
             return self.spark.read.parquet(path)
         return self._get("published", build)
 
 
+def replace_forecasts(rows: DataFrame, models: DataFrame, table_path: str) -> tuple[str | None, int]:
+    """Publish forecast rows in place of the earlier ones; returns (path, row count).
+
+    An empty run keeps the earlier forecasts, and so does one in which a fifth or more of
+    the series failed: that one raises an error.
+    """
+    failed = models.agg(F.avg((F.col("status") != "ok").cast("int"))).first()[0] or 0.0
+    if failed >= forecast.MAX_FAILED_SHARE:
+        raise RuntimeError(f"forecasts not published: {failed:.0%} of the series failed")
+    return lake.replace_table(rows, table_path, keep_previous_if_empty=True)
+
+
 def _materialize(df: DataFrame, path: str) -> DataFrame:
     """Write an expensive intermediate (fits, scores) once and read it back, cutting the
     lineage so later steps never refit."""
@@ -537,8 +550,10 @@ def tune_changepoint_scale(spark, root):
     return forecast.tune_changepoint_scale(f.split, scores)
 
 
-def publish_forecasts(spark, root):
-    return ForecastInputs(spark, root).published()
+def publish_forecasts(spark, root, table_path: str | None = None):
+    """Forecast every eligible series and replace the published table. Give `table_path` to
+    publish to a lasting table; without it each run has a fresh one."""
+    return ForecastInputs(spark, root).published(table_path)
 
 
 def forecast_summary(spark, root):
@@ -730,10 +745,10 @@ def daily_refresh(spark, root, as_of=AS_OF_DATE):
                               models_path)
         frame = forecast.future_frame(features, eligible, as_of)
         rows = forecast.forecast_rows(models, frame, scores, as_of)
-        _, n_fc = lake.replace_table(rows, f"{work}/forecasts", keep_previous_if_empty=True)
+        _, n_fc = replace_forecasts(rows, models, f"{work}/forecasts")
         steps.append(("forecast", n_fc))
         steps.append(("retrain", 1 if retrain else 0))
     else:
-        steps.append(("forecast", 0))
+        steps += [("forecast", 0), ("retrain", 0)]
     return spark.createDataFrame([(s, int(n)) for s, n in steps], "step string, rows bigint")
 

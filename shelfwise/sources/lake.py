@@ -166,12 +166,20 @@ def backfill(lake: DataFrame, warehouse_path: str, load_log_path: str, loaded_at
 def _load(lake, warehouse_path, load_log_path, date, loaded_at, trigger) -> DataFrame:
     spark = lake.sparkSession
     log = spark.read.schema(LOAD_LOG).parquet(load_log_path)
-    rows = pending_rows(lake, log, date)
+    pending = pending_rows(lake, log, date)
+    rows = pending
+    if path_exists(spark, warehouse_path):
+        # A load that stopped before its log entry has left rows that must not come twice.
+        present = spark.read.schema(RAW_LISTINGS).parquet(warehouse_path)
+        if date is not None:
+            present = present.where(F.col("ingest_date") == F.lit(date).cast("date"))
+        rows = pending.join(present.select("record_id"), "record_id", "left_anti").select(
+            *RAW_COLUMNS)
     stage = f"{warehouse_path}/_staging-{uuid.uuid4().hex[:12]}"
     rows.write.parquet(stage)
     staged = spark.read.schema(RAW_LISTINGS).parquet(stage)
     staged.write.mode("append").parquet(warehouse_path)
-    dates = staged.select("ingest_date").distinct()
+    dates = pending.select("ingest_date").distinct()
     _log_rows(spark, dates, trigger, loaded_at).write.mode("append").parquet(load_log_path)
     appended = spark.read.schema(RAW_LISTINGS).parquet(stage)
     return appended

@@ -7,8 +7,10 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from shelfwise.plans.jobs import replace_forecasts
 from shelfwise.schemas import LOAD_LOG, RAW_LISTINGS
 from shelfwise.sources import lake, search
 from shelfwise.streaming.stream_load import run_until_caught_up
@@ -46,6 +48,39 @@ def test_load_increment_once_and_log(spark):
     assert spark.read.schema(RAW_LISTINGS).parquet(wh).count() == 1
 
 
+def test_load_again_after_a_stop_before_the_log_entry(spark):
+    day, work = dt.date(2026, 4, 2), fresh()
+    rows = raw_df(spark, [raw_row(ingest_date=day), raw_row(ingest_date=day)])
+    rows.limit(1).write.parquet(os.path.join(work, "raw"))
+    log = os.path.join(work, "log")
+    spark.createDataFrame([], LOAD_LOG).write.parquet(log)
+    lake.load_increment(rows, os.path.join(work, "raw"), log, day, dt.datetime(2026, 4, 2, 10))
+    loaded = spark.read.schema(RAW_LISTINGS).parquet(os.path.join(work, "raw"))
+    assert loaded.count() == loaded.select("record_id").distinct().count() == 2
+    assert [r["ingest_date"] for r in spark.read.parquet(log).collect()] == [day]
+
+
+def test_forecasts_replace_earlier_ones_unless_empty_or_failed(spark):
+    path = os.path.join(fresh(), "forecasts")
+    good = spark.createDataFrame([("ok",)] * 9 + [("failed",)], "status string")
+    bad = spark.createDataFrame([("ok",)] * 4 + [("failed",)], "status string")
+
+    def rows(*prices):
+        return spark.createDataFrame([(p,) for p in prices], "yhat int")
+
+    def published():
+        return [r["yhat"] for r in lake.read_current(spark, path).collect()]
+
+    replace_forecasts(rows(1), good, path)
+    replace_forecasts(rows(2), good, path)
+    assert published() == [2]
+    replace_forecasts(rows(), good, path)
+    assert published() == [2]
+    with pytest.raises(RuntimeError, match="20%"):
+        replace_forecasts(rows(3), bad, path)
+    assert published() == [2]
+
+
 def test_retention_boundary(spark):
     as_of = dt.datetime(2026, 6, 29)
     edge = as_of - dt.timedelta(days=90)
