@@ -223,3 +223,15 @@ def rating_status_counts(fact: DataFrame) -> DataFrame:
     return (fact.groupBy("rating_status").agg(F.count(F.lit(1)).alias("listings"))
             .orderBy(F.col("listings").desc(), "rating_status"))
 
+
+def seller_spellings(listings: DataFrame) -> DataFrame:
+    """The shop name of every spelling of a seller.
+
+    Spellings that differ only in case and spaces are one shop, named by the spelling with
+    the most listings (ties: the smaller text).
+    """
+    counts = listings.groupBy("seller").agg(F.count(F.lit(1)).alias("listings"))
+    shop = Window.partitionBy(F.regexp_replace(F.trim(F.lower("seller")), " +", " "))
+    commonest = F.min(F.struct((-F.col("listings")).alias("order"), "seller")).over(shop)
+    return counts.select("seller", commonest["seller"].alias("shop_name"), "listings",
+                         F.sum("listings").over(shop).alias("shop_listings"))

@@ -50,8 +50,9 @@ def check_accepted_values(df: DataFrame, col: str, values) -> DataFrame:
 
 
 def check_rejected_values(df: DataFrame, col: str, values) -> DataFrame:
-    """Distinct values found on a deny list."""
-    return df.where(F.col(col).isin(list(values))).select(col).distinct()
+    """Distinct values found on a deny list, with their counts."""
+    return (df.where(F.col(col).isin(list(values))).groupBy(col)
+            .agg(F.count(F.lit(1)).alias("occurrences")))
 
 
 def check_range(df: DataFrame, col: str, lo=None, hi=None, inclusive: bool = True) -> DataFrame:
@@ -409,3 +410,14 @@ def quality_report(tables: dict, accepted: dict) -> DataFrame:
                                  F.lit(col).alias("column_name"), "violations"))
     report = reduce(DataFrame.unionByName, parts)
     return report.withColumn("passed", F.col("violations") == 0)
+
+
+# Conditions by which shops mark goods that are not new.
+USED_CONDITIONS = ["refurbished", "a grade", "b grade", "like new", "excellent grade",
+                   "good grade", "open box", "renewed", "pre-owned", "preowned", "used"]
+
+
+def check_used_conditions(clean: DataFrame, conditions=USED_CONDITIONS) -> DataFrame:
+    """Conditions of used or refurbished goods among the cleaned listings."""
+    return (check_rejected_values(clean, "condition", conditions)
+            .withColumnRenamed("occurrences", "listings"))

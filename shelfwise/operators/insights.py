@@ -205,3 +205,33 @@ def data_freshness(fact: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
         "last_updated", days.alias("days_old"),
         F.when(days == 0, "Today").when(days == 1, "Yesterday")
         .otherwise(F.concat(days.cast("string"), F.lit("d ago"))).alias("label"))
+
+
+def category_price_index(daily: DataFrame) -> DataFrame:
+    """Daily price index per category, 100 on its first day, from daily mean prices.
+
+    Each day multiplies the index by the geometric mean of the price changes of all
+    products priced before that day; one without a listing keeps its last price. Such a
+    product adds a logarithm of zero, so only observed days are ever compared.
+    """
+    daily = daily.where(F.col("snapshot_date").isNotNull())
+    item = Window.partitionBy("category", "product_name").orderBy("snapshot_date")
+    before = F.lag("avg_price").over(item)
+    observed = daily.select(
+        "category", F.col("snapshot_date").alias("day"), F.lit(1).alias("seen"),
+        F.when(F.row_number().over(item) == 1, 1).otherwise(0).alias("new"),
+        F.coalesce(F.ln(F.try_divide(F.col("avg_price").cast("double"), before.cast("double"))),
+                   F.lit(0.0)).alias("growth"))
+    last = daily.agg(F.max("snapshot_date").alias("last")).scalar()
+    calendar = (daily.groupBy("category").agg(F.min("snapshot_date").alias("first"))
+                .withColumn("last", last)
+                .select("category", F.explode(F.sequence("first", "last")).alias("day"),
+                        F.lit(0).alias("seen"), F.lit(0).alias("new"), F.lit(0.0).alias("growth")))
+    days = observed.unionByName(calendar).groupBy("category", "day").agg(
+        F.sum("seen").alias("items_observed"), F.sum("new").alias("new"),
+        F.sum("growth").alias("growth"))
+    so_far = Window.partitionBy("category").orderBy("day")
+    step = F.coalesce(F.try_divide(F.col("growth"), F.col("items") - F.col("new")), F.lit(0.0))
+    return (days.withColumn("items", F.sum("new").over(so_far)).withColumn("step", step)
+            .select("category", "day", (100 * F.exp(F.sum("step").over(so_far))).alias("price_index"),
+                    "items", "items_observed"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import (exact_mean, money_stddev, pct_of, rating_status,
-                                         rounded)
+                                         rounded, surrogate_key)
 from shelfwise.schemas import MONEY
 
 
@@ -165,6 +165,30 @@ def daily_series_price(fact: DataFrame, typical: DataFrame) -> DataFrame:
         "variant_count")
 
 
+def series_price_periods(daily: DataFrame) -> DataFrame:
+    """Periods of unchanged price per series, from one listing per series and day.
+
+    A period lasts until the series' next price starts, so days without a listing belong
+    to the price before them; the last period has no end.
+    """
+    series = ["product_id", "store_id"]
+    days = Window.partitionBy(*series).orderBy("snapshot_date")
+    changed = ~F.col("price").eqNullSafe(F.lag("price").over(days))
+    numbered = (daily.where(F.col("snapshot_date").isNotNull())
+                .select(*series, "product_name", "seller", "price", "snapshot_date",
+                        changed.cast("int").alias("starts"))
+                .withColumn("period", F.sum("starts").over(days)))
+    periods = numbered.groupBy(*series, "period").agg(
+        F.min("product_name").alias("product_name"), F.min("seller").alias("seller"),
+        F.min("price").alias("price"), F.min("snapshot_date").alias("valid_from"),
+        F.count(F.lit(1)).alias("days_observed"))
+    following = F.lead("valid_from").over(Window.partitionBy(*series).orderBy("valid_from"))
+    return periods.select(
+        surrogate_key(*series, "valid_from").alias("period_id"), *series, "product_name",
+        "seller", "price", "valid_from", F.date_sub(following, 1).alias("valid_to"),
+        "days_observed")
+
+
 FEATURE_COLUMNS = [
     "product_id", "store_id", "product_name", "category", "seller", "ds", "y",
     "price_lag_1d", "price_lag_7d", "price_ma_7d", "price_ma_14d", "price_delta_1d",

@@ -94,6 +94,11 @@ def daily_series_price(spark, root):
     return _m(spark, root).share_clean().daily
 
 
+def seller_price_periods(spark, root):
+    """Periods of unchanged price per product and seller, to look up the price of any day."""
+    return marts.series_price_periods(_m(spark, root).share_clean().daily)
+
+
 def series_features(spark, root):
     return _m(spark, root).share_clean().features
 
@@ -157,6 +162,11 @@ def sellers_per_product(spark, root):
     return analytics.sellers_per_product(_m(spark, root).summary)
 
 
+def merge_seller_spellings(spark, root):
+    """One shop name for all spellings of a seller."""
+    return analytics.seller_spellings(_m(spark, root).clean)
+
+
 def price_points(spark, root):
     return analytics.price_points(_m(spark, root).fact)
 
@@ -208,6 +218,12 @@ def entry_price_index(spark, root):
     return insights.entry_price_index(_m(spark, root).cheapest_today)
 
 
+def category_price_index(spark, root):
+    """Daily price index per category that new and missing products do not move."""
+    daily = write_once(_m(spark, root).changes, new_work_folder(spark, "daily-prices"))
+    return insights.category_price_index(daily)
+
+
 def data_freshness(spark, root, as_of=AS_OF_DATE):
     return insights.data_freshness(_m(spark, root).fact, as_of)
 
@@ -328,6 +344,11 @@ def check_blocked_sellers(spark, root):
     return checks.check_blocked_sellers(m.clean, m.series_rules)
 
 
+def check_used_conditions(spark, root):
+    """Goods marked as used or refurbished that are still among the cleaned listings."""
+    return checks.check_used_conditions(_m(spark, root).clean)
+
+
 def check_flat_series(spark, root):
     return checks.check_flat_series(_m(spark, root).share_clean().features)
 
@@ -619,6 +640,12 @@ def ingest_search_responses(spark, root):
     return rows
 
 
+def search_result_quality(spark, root):
+    """How many search results each basket product got per day, and how many are of no use."""
+    m = _m(spark, root)
+    return search.search_result_quality(m.tables.search_responses, m.basket, m.rules)
+
+
 def _work_log(spark, root) -> str:
     path = new_work_folder(spark, "load-log")
     read_table(spark, root, "load_log").write.parquet(path)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import local_date
+from shelfwise.operators.cleaning import classify
 from shelfwise.schemas import SEARCH_PAYLOAD
 
 RESULTS_PER_SEARCH = 40
@@ -68,3 +69,30 @@ def ingest_search_responses(responses: DataFrame, basket: DataFrame,
                             limit: int = RESULTS_PER_SEARCH, tz: str = LOCAL_TZ) -> DataFrame:
     """Cached responses to raw listing rows (see read_search_results, parse_listings)."""
     return parse_listings(read_search_results(responses, basket, limit), tz)
+
+
+def search_result_quality(responses: DataFrame, basket: DataFrame, rules: DataFrame,
+                          limit: int = RESULTS_PER_SEARCH, tz: str = LOCAL_TZ) -> DataFrame:
+    """Per basket product and local day: responses, those that failed or were empty, and
+    the results kept of all others with how many no title rule matches.
+
+    Results are read as text whatever they hold, so an odd one counts as kept.
+    """
+    results = F.from_json("payload", "shopping_results array<string>")["shopping_results"]
+    titles = F.transform(F.slice("results", 1, limit), lambda r: F.get_json_object(r, "$.title"))
+    # A response without results keeps one row, whose place is NULL.
+    rows = (responses.select("basket_id", local_date(F.col("fetched_at"), tz).alias("fetch_date"),
+                             results.alias("results"))
+            .select("basket_id", "fetch_date", F.col("results").isNull().alias("failed"),
+                    F.posexplode_outer(titles).alias("place", "title")))
+    is_result = F.col("place").isNotNull()
+    counts = classify(rows, rules).groupBy("basket_id", "fetch_date").agg(
+        F.count_if(~is_result | (F.col("place") == 0)).alias("responses"),
+        F.count_if("failed").alias("error_responses"),
+        F.count_if(~is_result & ~F.col("failed")).alias("empty_responses"),
+        F.count_if(is_result).alias("results_kept"),
+        F.count_if(is_result & F.col("matched_rule_id").isNull()).alias("results_unmatched"))
+    names = basket.groupBy("basket_id").agg(F.min("name").alias("product_name"))
+    return counts.join(names, "basket_id", "left").select(
+        "basket_id", "fetch_date", "product_name", "responses", "error_responses",
+        "empty_responses", "results_kept", "results_unmatched")
