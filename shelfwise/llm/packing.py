@@ -119,7 +119,7 @@ def _pack_partitions(pieces: DataFrame, partitions: int, round_number: int,
     def pack(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         lengths = rows["length"].to_numpy()
         bins, offsets, opened = best_fit_decreasing(lengths, capacity)
-        first = (round_number * partitions + int(key[0])) << 32
+        first = (round_number << 56) + (int(key[0]) << 32)  # no two rounds share an id
         return rows.drop(columns="part").assign(
             sequence_id=first + bins, offset=offsets, gap=opened - fewest_bins(lengths, capacity))
 

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfwise.llm import nearest, packing, sharding
@@ -93,6 +94,21 @@ def test_partitions_exchange_pieces(spark):
     assert check_sequences(packed) <= check_sequences(single)
 
 
+def test_settled_and_exchanged_sequences_have_different_ids(spark):
+    """Of three partitions the last is full at once; the others save sequences by an exchange."""
+    rng = random.Random(0)
+    part = F.pmod(F.xxhash64("id", F.lit(0), "id", F.lit(0)), F.lit(3))
+    parts = dict(spark.range(300).select("id", part).collect())
+    rows = [(i, 0, 0, 4096 if parts[i] == 2 else rng.choice([1300, 1400, 1500, 2000, 2100, 700]), i)
+            for i in range(300)]
+    pieces = spark.createDataFrame(rows, packing.PIECE_SCHEMA)
+    single = packing.pack_sequences(pieces, per_partition=100, rounds=0).collect()
+    packed = packing.pack_sequences(pieces, per_partition=100, rounds=1).collect()
+    assert len(packed) == len(rows)
+    full = sum(part == 2 for part in parts.values())
+    assert full < check_sequences(packed) < check_sequences(single)
+
+
 def test_bound_is_never_above_a_packing():
     rng = np.random.default_rng(4)
     for _ in range(200):
