@@ -22,7 +22,7 @@ MIN_CHARACTERS = 10
 BATCHES = 4
 RUNS_PER_LEVEL = 3
 SPACE = b" \t\n\v\f\r"
-NO_ID = (1 << 63) - 1  # documents without an id come after all others
+NUMBER = "decimal(20,0)"  # holds every id, and above them the rows without one
 
 
 def line_key(line: bytes, min_characters: int) -> bytes | None:
@@ -70,24 +70,34 @@ class LineRuns:
             self._add_run(merged, level + 1)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Adds _number: the doc_id, or for a row without one a number of its own above all ids.
+
+    Only rows without an id are written, so that each keeps its number when read again.
+    """
+    own = F.lit(1 << 62).cast(NUMBER) * 2 + F.monotonically_increasing_id()
+    without = saved(docs.filter("doc_id is null").withColumn("_number", own.cast(NUMBER)),
+                    "documents-without-id")
+    return (docs.filter("doc_id is not null")
+            .withColumn("_number", F.col("doc_id").cast("long").cast(NUMBER)).unionByName(without))
+
+
 def _document_lines(docs: DataFrame, min_characters: int) -> DataFrame:
     def start():
         def split(batch: pa.RecordBatch) -> pa.RecordBatch:
-            keys, ids = [], []
-            for doc_id, text in zip(batch.column(0).to_pylist(),
-                                    batch.column(1).cast(pa.binary()).to_pylist(), strict=True):
+            keys, rows = [], []
+            for row, text in enumerate(batch.column(1).cast(pa.binary()).to_pylist()):
                 found = {line_key(line, min_characters) for line in (text or b"").split(b"\n")}
                 found.discard(None)
                 keys += found
-                ids += [doc_id] * len(found)
+                rows += [row] * len(found)
             return pa.RecordBatch.from_arrays(
-                [pa.array(keys, pa.binary()), pa.array(ids, pa.int64())],
+                [pa.array(keys, pa.binary()), batch.column(0).take(pa.array(rows, pa.int64()))],
                 names=["line_key", "doc_id"])
 
         return split
 
-    number = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id")
-    return map_batches(docs.select(number, "text"), start, "line_key binary, doc_id long")
+    return map_batches(docs.select("_number", "text"), start, f"line_key binary, doc_id {NUMBER}")
 
 
 def drop_repeated_lines(docs: DataFrame, min_characters: int = MIN_CHARACTERS,
@@ -97,15 +107,16 @@ def drop_repeated_lines(docs: DataFrame, min_characters: int = MIN_CHARACTERS,
     Lines are compared without outer white space and with A-Z lower-cased; shorter ones than
     `min_characters` always stay. Adds n_lines (before dropping) and n_dropped; all rows and
     other columns stay. A NULL text counts as one empty line and stays NULL. Rows that share a
-    doc_id are one document, and so are rows without one, which come last.
+    doc_id are one document. Each row without one is a document of its own after all others.
     """
+    docs = _numbered(docs)
     lines = saved(_document_lines(docs, min_characters), "document-lines")
     runs = LineRuns(docs.sparkSession, shuffle_partitions(docs))
     shares = [i / batches for i in range(1, batches)]
     limits = lines.agg(F.percentile_approx("doc_id", shares)).first()[0] or []
-    limits = [-NO_ID - 1, *sorted(set(limits)), None]
+    limits = [None, *sorted(set(limits)), None]
     for low, high in zip(limits[:-1], limits[1:], strict=True):
-        batch = lines.filter(F.col("doc_id") >= low)
+        batch = lines if low is None else lines.filter(F.col("doc_id") >= low)
         runs.add(batch if high is None else batch.filter(F.col("doc_id") < high))
 
     first, *rest = runs.lines()
@@ -128,9 +139,7 @@ def drop_repeated_lines(docs: DataFrame, min_characters: int = MIN_CHARACTERS,
 
         return drop
 
-    number = F.coalesce(docs["doc_id"].cast("long"), F.lit(NO_ID))
-    joined = docs.join(own.withColumnRenamed("doc_id", "own_doc_id"),
-                       number == F.col("own_doc_id"), "left").drop("own_doc_id")
+    joined = docs.join(own.withColumnRenamed("doc_id", "_number"), "_number", "left").drop("_number")
     return add_columns(joined, start, ["text", "own_line_keys"], {
         "text": ("string", pa.string()), "n_lines": ("long", pa.int64()),
         "n_dropped": ("long", pa.int64())}).drop("own_line_keys")

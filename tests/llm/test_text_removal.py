@@ -80,6 +80,14 @@ def test_lines_stay_only_in_the_first_document(spark):
     assert sorted(got) == sorted(expected)
 
 
+def test_rows_without_an_id_are_documents_of_their_own(spark):
+    line, other = "a line that two rows share", "a line of the highest id"
+    rows = [(None, line), (None, line), (None, f"{other}\nthis one is new"), ((1 << 63) - 1, other)]
+    found = repeated_lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r["text"], r["n_dropped"]) for r in found.collect()) == [
+        ("", 1), (other, 0), (line, 0), ("this one is new", 1)]
+
+
 def test_runs_are_merged_by_level(spark):
     runs = repeated_lines.LineRuns(spark, buckets=4, runs_per_level=2)
     for batch in range(5):
