@@ -1,5 +1,7 @@
 """The stages on a few odd documents."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.texts import PRIVATE, SCHEMA, documents
 
@@ -18,3 +20,10 @@ def test_stages_keep_columns_and_clean_documents(spark, tmp_path):
     texts = [row["text"] for row in docs.collect()]
     assert len(set(texts)) == len(texts)
     assert not any(PRIVATE[9:20] in text for text in texts)
+
+
+def test_documents_stay_when_no_language_is_known(spark):
+    docs = spark.createDataFrame(documents(5), SCHEMA).withColumn("lang", F.lit(None).cast("string"))
+    found = corpus_pipeline.identify_languages(spark, docs, "").collect()
+    with_letters = [row[1] for row in documents(5) if any(map(str.isalpha, row[1] or ""))]
+    assert sorted(row["text"] for row in found) == sorted(with_letters)
