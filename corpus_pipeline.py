@@ -46,13 +46,18 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group that shares 80% of its five-word shingles."""
-    groups = near_duplicates.near_duplicates(docs)
-    kept = groups.filter("kept").select("doc_id").distinct()
-    # Rows that repeat an id are copies too; those without an id cannot be told apart.
-    numbered = docs.filter("doc_id is not null").join(kept, "doc_id", "left_semi")
-    return numbered.dropDuplicates(["doc_id"]).select(docs.columns).unionByName(
-        docs.filter("doc_id is null"))
+    """Keeps one document of each group that shares 80% of its five-word shingles.
+
+    It is the one with the smallest doc_id. Ids may repeat or be missing, so rows are told
+    apart by a number of their own.
+    """
+    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = (groups.select(F.col("doc_id").alias("_row"), "component_id")
+            .join(rows.select("_row", "doc_id"), "_row")
+            .groupBy("component_id").agg(first.alias("first")).select("first._row"))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

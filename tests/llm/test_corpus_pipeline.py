@@ -27,3 +27,11 @@ def test_documents_stay_when_no_language_is_known(spark):
     found = corpus_pipeline.identify_languages(spark, docs, "").collect()
     with_letters = [row[1] for row in documents(5) if any(map(str.isalpha, row[1] or ""))]
     assert sorted(row["text"] for row in found) == sorted(with_letters)
+
+
+def test_only_copies_go_where_ids_repeat_or_are_missing(spark):
+    copy, clean, third = ("%s text with enough words to be told apart" % x * 3 for x in "abc")
+    rows = [(7, copy), (7, clean), (3, copy), (None, clean), (None, third), (None, third)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = corpus_pipeline.remove_near_duplicates(spark, docs, "").collect()
+    assert sorted((row["text"], row["doc_id"]) for row in found) == [(copy, 3), (clean, 7), (third, None)]
