@@ -62,6 +62,18 @@ class Kind:
     score: Callable[[Column], Column] = lambda value: F.lit(0.0)
 
 
+# Characters of an account number after its country and check digits. With a known length, a
+# number written in groups ends where it should, whatever words or numbers follow it.
+ACCOUNT_CHARACTERS = {
+    11: "NO", 12: "BE", 14: "DK|FI|FK|FO|GL|NL|SD", 15: "MK|SI", 16: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    17: "CH|HR|LI|LV", 18: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 19: "AE|GI|IL|IQ|OM|SO|TL",
+    20: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 21: "LY|PT|ST", 22: "IS|TR",
+    23: "BI|DJ|FR|GR|IT|MC|MR|SM", 24: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV", 25: "BR|EG|PS|QA|UA",
+    26: "JO|KW|MU|YE", 27: "MT|SC", 28: "LC", 29: "RU"}
+GROUPED_ACCOUNT = "|".join(rf"(?:{countries})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length}}}"
+                           for length, countries in ACCOUNT_CHARACTERS.items())
+
+
 # Possessive quantifiers and the look-behinds change no match; they keep the search linear
 # on long runs of letters or digits.
 KINDS = [
@@ -77,9 +89,10 @@ KINDS = [
                               & passes_luhn(_digits(value)), 0.4).otherwise(0.0)),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]", "phone|call|tel|mobile",
          lambda value: F.length(_digits(value)).between(8, 15)),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}(?![A-Za-z0-9])",
-         "[A-Z]{2}[0-9]{2}[A-Z0-9]", "iban|account|bank|konto", lambda value: F.lit(False),
-         lambda value: F.when(passes_mod_97(value), 0.6).otherwise(0.0)),
+    Kind("iban", r"(?<![A-Za-z0-9])(?=[A-Z]{2}[0-9]{2})"
+         rf"(?:{GROUPED_ACCOUNT}|[A-Z]{{2}}[0-9]{{2}}[A-Z0-9]{{11,30}})(?![A-Za-z0-9])",
+         r"[A-Z]{2}[0-9]{2}\x20?[A-Z0-9]", "iban|account|bank|konto", lambda value: F.lit(False),
+         lambda value: F.when(passes_mod_97(F.replace(value, F.lit(" "))), 0.6).otherwise(0.0)),
 ]
 
 

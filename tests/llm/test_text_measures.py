@@ -167,6 +167,18 @@ def test_personal_data_spans(spark):
     assert len(by_text["my amex card 378282246310005 and 378282246310005"]) == 2
 
 
+def test_account_numbers_in_groups(spark):
+    # Made-up accounts, the usual examples of their countries; the last has a wrong digit.
+    texts = {"IBAN DE89 3704 0044 0532 0130 00": "IBAN [IBAN]",
+             "ES91 2100 0418 4502 0005 1332 BIC CAIXESBB": "[IBAN] BIC CAIXESBB",
+             "NO93 8601 1117 947 GB82 WEST 1234 5698 7654 32, 12 EUR": "[IBAN] [IBAN], 12 EUR",
+             "REF AB12 DE89370400440532013000 2027": "REF AB12 [IBAN] 2027",
+             "DE88 3704 0044 0532 0130 00": "DE88 3704 0044 0532 0130 00"}
+    found = personal_data.find_personal_data(spark.createDataFrame([(t,) for t in texts], "text string"))
+    redacted = personal_data.redact(found.text, found.personal_data)
+    assert dict(found.select("text", redacted).collect()) == texts
+
+
 def test_redaction(spark):
     docs = spark.createDataFrame([(PRIVATE,), ("clean text",), (None,), ("x 10.0.0.7",)], "text string")
     found = personal_data.find_personal_data(docs)
