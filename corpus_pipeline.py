@@ -26,7 +26,7 @@ def _with_text(docs: DataFrame, like: DataFrame) -> DataFrame:
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps documents in a recognised language; texts without letters go.
+    """Fills in the language of documents that have none; texts without letters go.
 
     The models are learnt from the labelled documents of this very table. Without any, no
     language can be recognised, and all texts with letters stay.
@@ -35,7 +35,8 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     if not model.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
     return (language.identify_language(docs, model)
-            .filter(F.col("lang_pred") != language.UNDETERMINED).select(docs.columns))
+            .filter(F.col("lang_pred") != language.UNDETERMINED)
+            .withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -29,6 +29,17 @@ def test_documents_stay_when_no_language_is_known(spark):
     assert sorted(row["text"] for row in found) == sorted(with_letters)
 
 
+def test_missing_languages_are_filled_in(spark):
+    rows = documents()
+    hidden = F.when(F.col("doc_id") % 5 != 0, F.col("lang"))
+    docs = spark.createDataFrame(rows, SCHEMA).withColumn("lang", hidden)
+    found = corpus_pipeline.identify_languages(spark, docs, "").collect()
+    assert all(row["lang"] for row in found)
+    known = {row[0]: row[2] for row in rows if row[2]}
+    right = [row["lang"] == known[row["doc_id"]] for row in found if row["doc_id"] in known]
+    assert sum(right) > 0.95 * len(right)
+
+
 def test_only_copies_go_where_ids_repeat_or_are_missing(spark):
     copy, clean, third = ("%s text with enough words to be told apart" % x * 3 for x in "abc")
     rows = [(7, copy), (7, clean), (3, copy), (None, clean), (None, third), (None, third)]
