@@ -44,6 +44,14 @@ def fold(doc_id, folds: int) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds, F.lit(0))
 
 
+def spare_name(df: DataFrame, name: str) -> str:
+    """The name, with as many underscores before it as no column of the table has."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def tokenizer_folder(folder: str | None = None) -> str:
     """The folder of tokenizer files: the argument, or else TOKENIZER_DIR."""
     return folder or os.environ["TOKENIZER_DIR"]

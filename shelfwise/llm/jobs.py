@@ -1,8 +1,8 @@
 """The operators applied to a folder of tables, with the settings used in production.
 
 Each job takes a session and a folder with the tables `documents` (doc_id, text, lang,
-source, n_chars), `labels` (doc_id, quality) and `embeddings` (vec_id, embedding), and
-returns one row for each document, piece or neighbour.
+source, n_chars), `labels` (doc_id, quality), `embeddings` (vec_id, embedding) and `benchmark`
+(item_id, text), and returns one row for each document, piece, neighbour or search result.
 """
 
 from __future__ import annotations
@@ -18,7 +18,9 @@ from shelfwise.llm import (
     personal_data,
     quality_model,
     quality_rules,
+    ranked_search,
     repeated_lines,
+    repeated_strings,
     sharding,
     subwords,
 )
@@ -114,3 +116,16 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", *[count(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")],
         _sha256(personal_data.describe_spans(certain)).alias("base_sha256"),
         personal_data.describe_spans(spans).alias("spans"))
+
+
+def documents_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that score highest for the words of each benchmark item."""
+    items = spark.read.parquet(f"{root}/benchmark.parquet").select("item_id", "text")
+    return ranked_search.search_documents(_documents(spark, root, "doc_id", "text"), items)
+
+
+def documents_without_repeated_strings(spark: SparkSession, root: str) -> DataFrame:
+    """How many bytes each document shares with other places, and a digest of all others."""
+    cleaned = repeated_strings.remove_repeated_strings(_documents(spark, root, "doc_id", "text"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans",
+                          F.sha2("kept", 256).alias("kept_sha256"))
