@@ -122,9 +122,11 @@ def _settle(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     `settled` marks open runs that stay only because others may equal them in part.
     """
-    cores = runs.groupBy("core").agg(
+    # Written before the join: Spark then splits a core that very many runs share.
+    cores = saved(runs.groupBy("core").agg(
         F.count("*").alias("n"), (F.min("whole") != F.max("whole")).alias("differ"))
-    shared = saved(runs.join(cores.filter("n > 1").drop("n"), "core"), "shared-runs")
+        .filter("n > 1").drop("n"), "shared-cores")
+    shared = saved(runs.join(cores, "core"), "shared-runs")
     differ = shared.filter("differ")
     classes = saved(differ.groupBy("core", "whole").agg(
         F.count("*").alias("n"), F.max("settled").alias("settled"),
