@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 
 
 def exact_percentiles(df: DataFrame, by, value: str, ps, names=None,
-                      count_name: str | None = None) -> DataFrame:
+                      count_name: str | None = None, weight: str | None = None) -> DataFrame:
     """One row per group: the continuous percentiles `ps` of `value` (as doubles), named
-    `names` (default q0, q1, ...), and optionally the group's non-NULL count."""
+    `names` (default q0, q1, ...), and optionally the group's non-NULL count. Each row counts
+    `weight` times, if that column is given."""
     by = [by] if isinstance(by, str) else list(by)
     names = list(names) if names else [f"q{i}" for i in range(len(ps))]
     v = F.col(value).cast("double")
     counts = (df.where(v.isNotNull()).groupBy(*by, v.alias("_v"))
-              .agg(F.count(F.lit(1)).alias("_c")))
+              .agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("_c")))
     w = Window.partitionBy(*by).orderBy("_v")
     ranked = (counts.withColumn("_cum", F.sum("_c").over(w.rowsBetween(
                   Window.unboundedPreceding, 0)))

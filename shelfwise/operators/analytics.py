@@ -235,3 +235,33 @@ def seller_spellings(listings: DataFrame) -> DataFrame:
     commonest = F.min(F.struct((-F.col("listings")).alias("order"), "seller")).over(shop)
     return counts.select("seller", commonest["seller"].alias("shop_name"), "listings",
                          F.sum("listings").over(shop).alias("shop_listings"))
+
+
+def cheapest_seller_days(daily: DataFrame) -> DataFrame:
+    """Per product and seller: days offered, days as the cheapest, the longest lead and the mean
+    gap to the lowest price in percent.
+
+    Sellers at the same lowest price are all cheapest. A lead lasts over calendar days on which
+    nobody offers the product, but not over a day on which only others do.
+    """
+    low = F.min("price").over(Window.partitionBy("product_name", "snapshot_date"))
+    rows = (daily.where(F.col("snapshot_date").isNotNull())
+            .select("product_name", "seller", "snapshot_date", "price", low.alias("low")))
+    # One row per product and day: the days of a product are numbered without its listings.
+    order = Window.partitionBy("product_name").orderBy("snapshot_date")
+    days = (rows.select("product_name", "snapshot_date").distinct()
+            .withColumn("day", F.row_number().over(order)))
+    leads = Window.partitionBy("product_name", "seller").orderBy("snapshot_date")
+    runs = (rows.where(F.col("price") == F.col("low")).join(days, ["product_name", "snapshot_date"])
+            .withColumn("run", F.col("day") - F.row_number().over(leads))
+            .groupBy("product_name", "seller", "run").agg(F.count("*").alias("length"))
+            .groupBy("product_name", "seller").agg(F.sum("length").alias("days_cheapest"),
+                                                   F.max("length").alias("longest_lead")))
+    price, lowest = F.col("price").cast("double"), F.col("low").cast("double")
+    offers = rows.groupBy("product_name", "seller").agg(
+        F.count("*").alias("days_offered"),
+        F.avg((price - lowest) / lowest * 100).alias("mean_gap_pct"))
+    return offers.join(runs, ["product_name", "seller"], "left").select(
+        "product_name", "seller", "days_offered",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("days_cheapest", "longest_lead")],
+        "mean_gap_pct")

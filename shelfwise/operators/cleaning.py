@@ -36,6 +36,7 @@ USED_TITLE_KEYWORDS = (
 )
 
 TITLE_KEY = "_title_key"
+ONE_TITLE = "_one_title"
 RULES_COLUMN = "_title_rules"
 
 
@@ -86,8 +87,10 @@ def _fence_columns(df: DataFrame, k: float, floors: dict, default_floor: float)
 
 
 def price_fences(complete: DataFrame, k: float = FENCE_MULTIPLIER,
-                 floors: dict | None = None, default_floor: float = DEFAULT_FLOOR) -> DataFrame:
-    """Per normalized category: exact interpolated Q1 and Q3 of price and the fences.
+                 floors: dict | None = None, default_floor: float = DEFAULT_FLOOR,
+                 weight: str | None = None) -> DataFrame:
+    """Per normalized category: exact interpolated Q1 and Q3 of price and the fences. With
+    `weight`, a row stands for as many listings as that column says.
 
     Quartiles come from (category, price) counts, so a category holding a third of all
     rows costs one row per distinct price after the map-side combine, not one per
@@ -95,7 +98,7 @@ def price_fences(complete: DataFrame, k: float = FENCE_MULTIPLIER,
     """
     floors = CATEGORY_FLOORS if floors is None else floors
     agg = exact_percentiles(complete, "category", "price", [0.25, 0.75], ["q1", "q3"],
-                            count_name="listings")
+                            count_name="listings", weight=weight)
     return _fence_columns(agg, k, floors, default_floor)
 
 
@@ -147,8 +150,8 @@ def rule_array(rules: DataFrame) -> Column:
     return rules.agg(F.sort_array(F.collect_list(F.struct(*cols))).alias("r")).scalar()
 
 
-def first_matching_rule(t: Column, rules: Column) -> Column:
-    """The first rule (by priority) matching the lower-cased title `t`, or NULL.
+def matching_rules(t: Column, rules: Column) -> Column:
+    """All rules that match the lower-cased title `t`, first the one that wins it.
 
     A rule matches when its any_of list is empty or one of its terms occurs, all of its
     all_of terms occur, and none of its none_of terms occurs."""
@@ -157,7 +160,7 @@ def first_matching_rule(t: Column, rules: Column) -> Column:
         has_all = F.forall(r["all_of"], lambda x: t.contains(x))
         has_none = ~F.exists(r["none_of"], lambda x: t.contains(x))
         return has_any & has_all & has_none
-    return F.when(t.isNotNull(), F.get(F.filter(rules, matches), 0))
+    return F.filter(rules, matches)
 
 
 def used_title_flag(t: Column, keywords=USED_TITLE_KEYWORDS) -> Column:
@@ -165,22 +168,38 @@ def used_title_flag(t: Column, keywords=USED_TITLE_KEYWORDS) -> Column:
     return F.coalesce(_any_contains(t, list(keywords)), F.lit(False))
 
 
-def title_classes(titles: DataFrame, rules: DataFrame, keywords=USED_TITLE_KEYWORDS,
-                  col: str = "title") -> DataFrame:
-    """One row per distinct lower-cased title: its rule match and used-title flag.
+def distinct_titles(titles: DataFrame, col: str = "title") -> DataFrame:
+    """The distinct lower-cased titles, each also as an aggregated value, ONE_TITLE.
+
+    Titles repeat day after day, so rules are tried on distinct titles. They must read
+    ONE_TITLE: a filter on what they find would otherwise be moved below the grouping and
+    into the listings that the titles are joined to, where it tries all rules on every row.
+    """
+    return (titles.select(F.lower(F.col(col)).alias(TITLE_KEY)).where(F.col(TITLE_KEY).isNotNull())
+            .groupBy(TITLE_KEY).agg(F.first(TITLE_KEY).alias(ONE_TITLE)))
+
 
-    Listing titles repeat day after day, so matching the distinct titles does the rule
-    work once per title instead of once per listing."""
-    distinct = (titles.select(F.lower(F.col(col)).alias(TITLE_KEY))
-                .where(F.col(TITLE_KEY).isNotNull()).distinct())
+def _rules_of_titles(titles: DataFrame, rules: DataFrame, col: str = "title") -> DataFrame:
     # The rule array is a scalar subquery; it is projected into a column first because
     # subqueries cannot appear inside higher-order functions.
-    with_rules = distinct.withColumn(RULES_COLUMN, rule_array(rules))
-    hit = first_matching_rule(F.col(TITLE_KEY), F.col(RULES_COLUMN))
-    return with_rules.select(
+    return distinct_titles(titles, col).withColumn(RULES_COLUMN, rule_array(rules)).withColumn(
+        RULES_COLUMN, matching_rules(F.col(ONE_TITLE), F.col(RULES_COLUMN)))
+
+
+def matched_rules(titles: DataFrame, rules: DataFrame) -> DataFrame:
+    """(TITLE_KEY, rule_ids): all rules that match each distinct title, the winner first."""
+    return _rules_of_titles(titles, rules).select(
+        TITLE_KEY, F.col(RULES_COLUMN)["rule_id"].alias("rule_ids"))
+
+
+def title_classes(titles: DataFrame, rules: DataFrame, keywords=USED_TITLE_KEYWORDS,
+                  col: str = "title") -> DataFrame:
+    """One row per distinct lower-cased title: its rule match and used-title flag."""
+    hit = F.get(RULES_COLUMN, F.lit(0))
+    return _rules_of_titles(titles, rules, col).select(
         TITLE_KEY, hit["product_name"].alias("matched_product"),
         hit["rule_id"].alias("matched_rule_id"),
-        used_title_flag(F.col(TITLE_KEY), keywords).alias("is_used_title"))
+        used_title_flag(F.col(ONE_TITLE), keywords).alias("is_used_title"))
 
 
 def classify(df: DataFrame, rules: DataFrame, keywords=USED_TITLE_KEYWORDS,

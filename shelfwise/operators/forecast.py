@@ -17,6 +17,7 @@ expressions over that coefficient table, so scoring never leaves the JVM.
 
 from __future__ import annotations
 
+import datetime as dt
 import sys
 
 import numpy as np
@@ -226,19 +227,24 @@ def _ship_with_tasks() -> None:
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def _fit_input(rows: DataFrame, group_extra=()) -> DataFrame:
+    """The columns that the fit needs, as plain numbers."""
+    _ship_with_tasks()
+    return rows.select(*SERIES, *[c for c in group_extra if c not in SERIES],
+                       "product_name", "seller", F.unix_date("ds").alias("day"),
+                       F.col("y").cast("double").alias("y"),
+                       F.col("is_on_sale").cast("double").alias("is_on_sale"),
+                       F.col("changepoint_scale").cast("double").alias("changepoint_scale"))
+
+
 def fit_models(rows: DataFrame, group_extra=()) -> DataFrame:
     """Fit one model per series (and per value of `group_extra` columns, used by tuning).
 
     `rows` carries product_id, store_id, product_name, seller, ds, y, is_on_sale and
     changepoint_scale. Only the needed columns cross into Python.
     """
-    _ship_with_tasks()
     keys = SERIES + list(group_extra)
-    slim = rows.select(*SERIES, *[c for c in group_extra if c not in SERIES],
-                       "product_name", "seller", F.unix_date("ds").alias("day"),
-                       F.col("y").cast("double").alias("y"),
-                       F.col("is_on_sale").cast("double").alias("is_on_sale"),
-                       F.col("changepoint_scale").cast("double").alias("changepoint_scale"))
+    slim = _fit_input(rows, group_extra)
     schema = MODEL_SCHEMA
     extra = [c for c in group_extra if c not in SERIES and c != "changepoint_scale"]
     if extra:
@@ -262,6 +268,73 @@ def train_series_models(features: DataFrame, series_rules: DataFrame,
     return fit_models(rows)
 
 
+FIT_SCHEMA = T.StructType([*MODEL_SCHEMA.fields, T.StructField("holdout", T.BooleanType())])
+
+
+def fit_with_holdout(features: DataFrame, eligible: DataFrame, series_rules: DataFrame,
+                     days: int = HOLDOUT_DAYS) -> DataFrame:
+    """Two models for each eligible series, from one reading of its rows: one of all rows, and
+    one (`holdout`) without the last `days` days, by which the series is scored. Series without
+    enough rows before those days, or without any in them, have no second model."""
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        early = pdf[pdf["day"] <= pdf["day"].max() - days]
+        models = [_fit_group(pdf).assign(holdout=False)]
+        if MIN_FIT_ROWS <= len(early) < len(pdf):
+            models.append(_fit_group(early).assign(holdout=True))
+        return pd.concat(models)
+
+    rows = changepoint_scales(model_input(features, eligible), series_rules)
+    return _fit_input(rows).groupBy(*SERIES).applyInPandas(fit, FIT_SCHEMA)
+
+
+REPLAY_SCHEMA = T.StructType([*MODEL_SCHEMA.fields, T.StructField("trained_day", T.LongType()),
+                              T.StructField("last_y", T.DoubleType())])
+
+
+def fit_at_days(rows: DataFrame, days: list[int], min_obs: int = MIN_OBSERVATIONS) -> DataFrame:
+    """The models that each series would have had on past training days (counted since 1970):
+    one for each day by which it had `min_obs` rows, with its last value up to then."""
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("day")
+        models = [pd.DataFrame(columns=REPLAY_SCHEMA.names)]
+        for day in days:
+            seen = pdf[pdf["day"] <= day]
+            if len(seen) >= min_obs:
+                models.append(_fit_group(seen).assign(trained_day=day, last_y=seen["y"].iloc[-1]))
+        return pd.concat(models[1:] or models)
+
+    return _fit_input(rows).groupBy(*SERIES).applyInPandas(fit, REPLAY_SCHEMA)
+
+
+def replay_trainings(features: DataFrame, series_rules: DataFrame, dates: list[dt.date],
+                     horizon: int = HORIZON_DAYS) -> DataFrame:
+    """How good forecasts from past training dates would have been, per date and days ahead.
+
+    Each eligible series is predicted for the `horizon` days after each date and scored on those
+    that it has a row for, assuming that row's sale flag. Beside the model stands a forecast that
+    repeats the last price. Both errors are mean absolute percentages.
+    """
+    eligible = eligible_series(features, series_rules)
+    rows = changepoint_scales(model_input(features, eligible), series_rules)
+    trained = F.date_from_unix_date(F.col("trained_day").cast("int"))
+    models = fit_at_days(rows, [(date - dt.date(1970, 1, 1)).days for date in dates]).withColumn(
+        "trained_on", trained)
+    ahead = F.filter(F.array(*[F.lit(date) for date in dates]),
+                     lambda date: (F.col("ds") > date) & (F.col("ds") <= F.date_add(date, horizon)))
+    keys = [*SERIES, "trained_on"]
+    later = (rows.select(*SERIES, "ds", F.col("y").cast("double").alias("y"), "is_on_sale",
+                         F.explode(ahead).alias("trained_on"))
+             .join(models.select(*keys, "last_y"), keys))
+
+    def error(forecast: str) -> Column:
+        return F.avg(F.abs(F.col("y") - F.col(forecast)) / F.col("y") * 100)
+
+    return (predict(models.drop("trained_day", "last_y"), later, keys)
+            .groupBy("trained_on", F.date_diff("ds", "trained_on").alias("lead_days"))
+            .agg(F.count("*").alias("series"), error("yhat").alias("model_mape"),
+                 error("last_y").alias("repeat_mape")))
+
+
 # --- scoring ----------------------------------------------------------------------------------
 
 def predict(models: DataFrame, frame: DataFrame, keys=None) -> DataFrame:
@@ -318,6 +391,12 @@ def _scores(pred: DataFrame, keys) -> DataFrame:
         F.round(F.avg(err), 2).alias("mae"), F.round(F.avg(ape), 2).alias("mape"))
 
 
+def holdout_scores(fits: DataFrame, split: DataFrame) -> DataFrame:
+    """MAE and MAPE of the `holdout` models of fit_with_holdout on the days they did not see."""
+    test = split.where(F.col("split") == "test").select(*SERIES, "ds", "y", "is_on_sale")
+    return _scores(predict(fits.where("holdout").drop("holdout"), test), SERIES)
+
+
 def backtest(split: DataFrame, eligible: DataFrame, series_rules: DataFrame,
              min_train: int = MIN_FIT_ROWS) -> DataFrame:
     """Fit on train rows and score every test date: MAE and MAPE (percent), 2 places.

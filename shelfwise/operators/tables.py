@@ -164,8 +164,10 @@ def url_path(url) -> F.Column:
 def url_parameter(url, param: str) -> F.Column:
     """Value after the first '<param>=' up to the next '&'; NULL when empty or absent."""
     u = F.col(url) if isinstance(url, str) else url
-    after = F.split_part(u, F.lit(param + "="), F.lit(2))
-    return F.nullif(F.split_part(after, F.lit("&"), F.lit(1)), F.lit(""))
+    name = param + "="
+    at = F.instr(u, name)
+    after = F.substring(u, at + len(name), F.length(u))
+    return F.when(at > 0, F.nullif(F.split_part(after, F.lit("&"), F.lit(1)), F.lit("")))
 
 
 def url_breakdown(pages: DataFrame, col: str = "url", param: str = "utm_source") -> DataFrame:

@@ -13,12 +13,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import (analytics, checks, cleaning, forecast, insights, marts,
-                                 profiling, tables)
+from shelfwise.operators import (analytics, arrivals, checks, cleaning, forecast, insights,
+                                 marts, profiling, rule_audit, tables)
 from shelfwise.plans.inputs import MartInputs, write_once
 from shelfwise.schemas import RAW_COLUMNS, RAW_LISTINGS
 from shelfwise.session import new_work_folder
-from shelfwise.sources import lake, search
+from shelfwise.sources import lake, loads, search
 from shelfwise.sources.tables import read_table
 
 AS_OF_DATE = dt.date(2026, 6, 29)
@@ -55,6 +55,12 @@ def classify_titles(spark, root):
     return cleaning.classify_titles(m.raw, m.rules)
 
 
+def audit_title_rules(spark, root):
+    """Which listings each title rule matches, wins and loses to other rules."""
+    m = _m(spark, root)
+    return rule_audit.audit_title_rules(m.raw, m.rules)
+
+
 def clean_listings(spark, root):
     """The cleaned listings."""
     return _m(spark, root).clean
@@ -167,6 +173,11 @@ def merge_seller_spellings(spark, root):
     return analytics.seller_spellings(_m(spark, root).clean)
 
 
+def cheapest_seller_days(spark, root):
+    """On how many days each seller was a product's cheapest, and for how long in a row."""
+    return analytics.cheapest_seller_days(_m(spark, root).share_clean().daily)
+
+
 def price_points(spark, root):
     return analytics.price_points(_m(spark, root).fact)
 
@@ -509,14 +520,28 @@ class ForecastInputs:
         return self._get("run_date", lambda: F.date_add(
             self.features.select(F.max("ds")).scalar(), 1))
 
+    @property
+    def fits(self):
+        """Both models of each series, fitted once and stored."""
+        return self._get("fits", lambda: _materialize(
+            forecast.fit_with_holdout(self.features, self.eligible, self.m.series_rules),
+            new_work_folder(self.spark, "models")))
+
+    @property
+    def forecasts(self):
+        """(forecast rows, models) of this run, not yet published."""
+        def build():
+            models = self.fits.where("not holdout").drop("holdout")
+            scores = forecast.holdout_scores(self.fits, self.split)
+            return forecast.forecast_rows(models, self.frame, scores, self.run_date), models
+        return self._get("forecasts", build)
+
     def published(self, table_path: str | None = None):
         """Forecast rows, published to `table_path` (default: a fresh table) and read back."""
         def build():
-            folder = table_path or new_work_folder(self.spark, "forecasts")
-            scores = _materialize(self.scores, new_work_folder(self.spark, "scores"))
-            models = _materialize(self.models, new_work_folder(self.spark, "models"))
-            rows = forecast.forecast_rows(models, self.frame, scores, self.run_date)
-            path, _ = replace_forecasts(rows, models, folder)
+            rows, models = self.forecasts
+            path, _ = replace_forecasts(rows, models,
+                                        table_path or new_work_folder(self.spark, "forecasts"))
             if path is None:
                 return self.spark.createDataFrame([], rows.schema)
             return self.spark.read.parquet(path)
@@ -615,12 +640,13 @@ def series_diagnostics(spark, root):
 
 
 def forecast_run_report(spark, root):
+    """Which series failed in training and prediction, and whether each run passes. The report
+    comes from the run itself, so it is there even if the run is not published."""
     f = ForecastInputs(spark, root)
-    models = _materialize(f.models, new_work_folder(spark, "models"))
+    rows, models = f.forecasts
     train_status = models.select("product_name", "seller",
                                  (F.col("status") != "ok").alias("failed"))
-    pub = f.published()
-    counts = pub.groupBy("product_name", "seller").agg(F.count(F.lit(1)).alias("n"))
+    counts = rows.groupBy("product_name", "seller").agg(F.count(F.lit(1)).alias("n"))
     predict_status = (f.eligible.select("product_name", "seller")
                       .join(counts, ["product_name", "seller"], "left")
                       .select("product_name", "seller",
@@ -646,6 +672,12 @@ def search_result_quality(spark, root):
     return search.search_result_quality(m.tables.search_responses, m.basket, m.rules)
 
 
+def lake_arrival_calendar(spark, root):
+    """What landed for each day, how late it came, and which basket products are missing."""
+    m = _m(spark, root)
+    return arrivals.arrival_calendar(m.raw, m.basket)
+
+
 def _work_log(spark, root) -> str:
     path = new_work_folder(spark, "load-log")
     read_table(spark, root, "load_log").write.parquet(path)
@@ -658,7 +690,7 @@ def load_lake_increment(spark, root, load_date=None):
     date = load_date or raw.agg(F.max("ingest_date")).first()[0]
     loaded_at = raw.where(F.col("ingest_date") == F.lit(date)).agg(F.max("landed_at")).first()[0]
     warehouse = new_work_folder(spark, "warehouse-raw")
-    return lake.load_increment(raw, warehouse, _work_log(spark, root), date,
+    return loads.load_increment(raw, warehouse, _work_log(spark, root), date,
                                loaded_at or AS_OF_INSTANT)
 
 
@@ -667,15 +699,15 @@ def backfill_missing_dates(spark, root):
     raw = read_table(spark, root, "raw_listings")
     loaded_at = raw.agg(F.max("landed_at")).first()[0] or AS_OF_INSTANT
     warehouse = new_work_folder(spark, "warehouse-raw")
-    return lake.backfill(raw, warehouse, _work_log(spark, root), loaded_at)
+    return loads.backfill(raw, warehouse, _work_log(spark, root), loaded_at)
 
 
 def expire_old_listings(spark, root, as_of=AS_OF_INSTANT, days: int = 90):
-    """Retained rows of the raw table, written as its new version."""
-    raw = read_table(spark, root, "raw_listings")
-    folder = new_work_folder(spark, "warehouse-raw")
-    path, _ = lake.replace_table(lake.apply_retention(raw, as_of, days), folder)
-    return spark.read.schema(RAW_LISTINGS).parquet(path)
+    """The raw listings in the warehouse after its retention: only old dates are touched."""
+    table = loads.warehouse(spark, new_work_folder(spark, "warehouse-raw"))
+    table.replace(read_table(spark, root, "raw_listings"))
+    loads.expire_listings(table, as_of, days)
+    return table.read()
 
 
 MART_ORDER = ["clean_listings", "product_dimension", "store_dimension", "price_fact",
@@ -739,13 +771,12 @@ def daily_refresh(spark, root, as_of=AS_OF_DATE):
     steps.append(("ingest", landed.count()))
     log_path = f"{work}/load_log"
     read_table(spark, root, "load_log").write.parquet(log_path)
-    search_lake = spark.read.schema(RAW_LISTINGS).parquet(f"{work}/lake")
-    loaded = lake.backfill(search_lake, f"{work}/loaded", log_path,
+    search_lake = lake.read_partitions(spark, f"{work}/lake")
+    loaded = loads.backfill(search_lake, f"{work}/loaded", log_path,
                            dt.datetime.combine(as_of, dt.time(8, 0)))
     steps.append(("load", loaded.agg(F.sum("rows_loaded")).first()[0] or 0))
-    current = t.raw_listings.unionByName(
-        spark.read.schema(RAW_LISTINGS).parquet(f"{work}/loaded"))
-    retained = lake.apply_retention(current, dt.datetime.combine(as_of, dt.time(0, 0)))
+    current = t.raw_listings.unionByName(loads.warehouse(spark, f"{work}/loaded").read())
+    retained = loads.apply_retention(current, dt.datetime.combine(as_of, dt.time(0, 0)))
     raw_path, n_raw = lake.replace_table(retained, f"{work}/raw_listings")
     steps.append(("expire", n_raw))
     raw = spark.read.schema(RAW_LISTINGS).parquet(raw_path)
@@ -764,12 +795,10 @@ def daily_refresh(spark, root, as_of=AS_OF_DATE):
         features = built["series_features"]
         eligible = forecast.eligible_series(features, m.series_rules)
         split = forecast.holdout_split(features, eligible)
-        scores = _materialize(forecast.backtest(split, eligible, m.series_rules),
-                              f"{work}/scores")
-        models_path = f"{work}/models"
         retrain = as_of.weekday() == 6
-        models = _materialize(forecast.train_series_models(features, m.series_rules),
-                              models_path)
+        fits = _materialize(forecast.fit_with_holdout(features, eligible, m.series_rules),
+                            f"{work}/models")
+        models, scores = fits.where("not holdout").drop("holdout"), forecast.holdout_scores(fits, split)
         frame = forecast.future_frame(features, eligible, as_of)
         rows = forecast.forecast_rows(models, frame, scores, as_of)
         _, n_fc = replace_forecasts(rows, models, f"{work}/forecasts")

@@ -111,10 +111,6 @@ SEARCH_RESULT = T.StructType([
     T.StructField("delivery", T.StringType()),
 ])
 
-SEARCH_PAYLOAD = T.StructType([
-    T.StructField("shopping_results", T.ArrayType(SEARCH_RESULT)),
-])
-
 TABLE_SCHEMAS = {
     "raw_listings": RAW_LISTINGS,
     "legacy_listings": LEGACY_LISTINGS,

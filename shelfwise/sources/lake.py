@@ -1,5 +1,4 @@
-"""The listing lake and the warehouse raw table: landing, incremental loads, backfill,
-retention, exports and atomically replaced tables.
+"""The listing lake: landing and reading it by date, exports and atomically replaced tables.
 
 Plain Parquet has no transactions, so tables that must be replaced whole are written as
 versioned folders `<table>/v=<version>/`; a version becomes visible only after its data
@@ -9,16 +8,16 @@ committed version, so they never see a half-written table.
 
 from __future__ import annotations
 
-import datetime as dt
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.schemas import LOAD_LOG, RAW_COLUMNS, RAW_LISTINGS
+from shelfwise.schemas import RAW_LISTINGS
 
 COMMIT_MARKER = "_COMMITTED"
+NO_DATE = "__HIVE_DEFAULT_PARTITION__"  # the folder of rows without a date
 
 
 # --- file-system helpers (Hadoop FileSystem through the session) ---------------------------
@@ -41,6 +40,12 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def find_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern with * wildcards."""
+    fs, p = _fs(spark, pattern)
+    return [str(s.getPath()) for s in fs.globStatus(p) or []]
+
+
 def _touch(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     fs.create(p, True).close()
@@ -67,6 +72,21 @@ def current_version_path(spark: SparkSession, table_path: str) -> str | None:
     return f"{table_path}/{versions[-1]}" if versions else None
 
 
+def write_version(df: DataFrame, table_path: str, partition_by=None) -> str:
+    """Write `df` as a new version that readers don't see yet; returns its path."""
+    path = f"{table_path}/v={_new_version()}"
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return path
+
+
+def commit_version(spark: SparkSession, path: str) -> None:
+    """Make a written version the current one."""
+    _touch(spark, f"{path}/{COMMIT_MARKER}")
+
+
 def replace_table(df: DataFrame, table_path: str, keep_previous_if_empty: bool = False,
                   partition_by=None) -> tuple[str | None, int]:
     """Write `df` as a new version of the table and commit it.
@@ -75,15 +95,11 @@ def replace_table(df: DataFrame, table_path: str, keep_previous_if_empty: bool =
     is written but never committed, so readers keep seeing the previous version.
     """
     spark = df.sparkSession
-    path = f"{table_path}/v={_new_version()}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    path = write_version(df, table_path, partition_by)
     rows = spark.read.parquet(path).count()
     if rows == 0 and keep_previous_if_empty:
         return current_version_path(spark, table_path), 0
-    _touch(spark, f"{path}/{COMMIT_MARKER}")
+    commit_version(spark, path)
     return path, rows
 
 
@@ -96,18 +112,16 @@ def read_current(spark: SparkSession, table_path: str, schema=None) -> DataFrame
     return reader.parquet(path)
 
 
-# --- landing and loading ----------------------------------------------------------------------
+# --- landing and reading by date ----------------------------------------------------------------------
 
 def land_partition(rows: DataFrame, lake_path: str, date_col: str = "ingest_date") -> DataFrame:
     """Append rows as Parquet partitioned by local date, only for dates that have no
     landed files yet, so a rerun adds nothing. Returns the rows that were landed."""
-    spark = rows.sparkSession
-    landed = [d.split("=", 1)[1] for d in list_dirs(spark, lake_path) if d.startswith(f"{date_col}=")]
-    new = rows
-    if landed:
-        have = spark.createDataFrame([(dt.date.fromisoformat(d),) for d in landed],
-                                     f"{date_col} date")
-        new = rows.join(F.broadcast(have), date_col, "left_anti")
+    folders = list_dirs(rows.sparkSession, lake_path)
+    landed = [name.split("=", 1)[1] for name in folders if name.startswith(f"{date_col}=")]
+    # Dates as literals: so many days are few, and rows without a date compare as well.
+    day = F.coalesce(F.col(date_col).cast("string"), F.lit(NO_DATE))
+    new = rows.where(~day.isin(landed)) if landed else rows
     new.write.mode("append").partitionBy(date_col).parquet(lake_path)
     return new
 
@@ -124,74 +138,6 @@ def read_partitions(spark: SparkSession, lake_path: str, date=None, schema=RAW_L
     return df.where(F.col(date_col) == F.lit(date).cast("date"))
 
 
-def loaded_dates(load_log: DataFrame) -> DataFrame:
-    """Dates whose load succeeded (failed attempts do not count)."""
-    return (load_log.where(F.col("status") == "ok").select("ingest_date").distinct())
-
-
-def pending_rows(lake: DataFrame, load_log: DataFrame, date=None) -> DataFrame:
-    """Distinct lake rows (replays once) of dates the log does not show as loaded; with
-    `date`, of that date only."""
-    rows = lake if date is None else lake.where(F.col("ingest_date") == F.lit(date).cast("date"))
-    if date is not None:
-        done = loaded_dates(load_log).where(F.col("ingest_date") == F.lit(date).cast("date"))
-    else:
-        done = loaded_dates(load_log)
-    return rows.join(done, "ingest_date", "left_anti").dropDuplicates(["record_id"]).select(
-        *RAW_COLUMNS)
-
-
-def _log_rows(spark: SparkSession, dates: DataFrame, trigger: str, loaded_at) -> DataFrame:
-    return dates.select(
-        F.abs(F.xxhash64(F.col("ingest_date"), F.lit(str(loaded_at)))).alias("load_id"),
-        "ingest_date", F.lit(loaded_at).cast("timestamp").alias("loaded_at"),
-        F.lit("ok").alias("status"), F.lit(trigger).alias("trigger"))
-
-
-def load_increment(lake: DataFrame, warehouse_path: str, load_log_path: str, date,
-                   loaded_at, trigger: str = "scheduled") -> DataFrame:
-    """Append one lake date to the warehouse raw table unless the load log already shows
-    it loaded; record the load. Returns the appended rows (empty if already loaded)."""
-    return _load(lake, warehouse_path, load_log_path, date, loaded_at, trigger)
-
-
-def backfill(lake: DataFrame, warehouse_path: str, load_log_path: str, loaded_at,
-             trigger: str = "manual") -> DataFrame:
-    """Append every lake date the log does not show as loaded, in one pass, and record
-    each of them. Returns (ingest_date, rows_loaded) per loaded date."""
-    appended = _load(lake, warehouse_path, load_log_path, None, loaded_at, trigger)
-    return appended.groupBy("ingest_date").agg(F.count(F.lit(1)).alias("rows_loaded"))
-
-
-def _load(lake, warehouse_path, load_log_path, date, loaded_at, trigger) -> DataFrame:
-    spark = lake.sparkSession
-    log = spark.read.schema(LOAD_LOG).parquet(load_log_path)
-    pending = pending_rows(lake, log, date)
-    rows = pending
-    if path_exists(spark, warehouse_path):
-        # A load that stopped before its log entry has left rows that must not come twice.
-        present = spark.read.schema(RAW_LISTINGS).parquet(warehouse_path)
-        if date is not None:
-            present = present.where(F.col("ingest_date") == F.lit(date).cast("date"))
-        rows = pending.join(present.select("record_id"), "record_id", "left_anti").select(
-            *RAW_COLUMNS)
-    stage = f"{warehouse_path}/_staging-{uuid.uuid4().hex[:12]}"
-    rows.write.parquet(stage)
-    staged = spark.read.schema(RAW_LISTINGS).parquet(stage)
-    staged.write.mode("append").parquet(warehouse_path)
-    dates = pending.select("ingest_date").distinct()
-    _log_rows(spark, dates, trigger, loaded_at).write.mode("append").parquet(load_log_path)
-    appended = spark.read.schema(RAW_LISTINGS).parquet(stage)
-    return appended
-
-
-def apply_retention(raw: DataFrame, as_of, days: int = 90) -> DataFrame:
-    """Rows ingested at or after as_of minus `days` x 24 hours, plus rows without a
-    time. A row exactly `days` old stays."""
-    limit = F.lit(as_of).cast("timestamp") - F.make_dt_interval(F.lit(days))
-    return raw.where(F.col("ingested_at").isNull() | (F.col("ingested_at") >= limit))
-
-
 # --- exports ----------------------------------------------------------------------------------
 
 def _nan_to_null(df: DataFrame) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import local_date
 from shelfwise.operators.cleaning import classify
-from shelfwise.schemas import SEARCH_PAYLOAD
+from shelfwise.schemas import SEARCH_RESULT
 
 RESULTS_PER_SEARCH = 40
 LOCAL_TZ = "Pacific/Auckland"
+RESULT_TEXTS = "shopping_results array<string>"
 NUMERIC_TEXT = r"^\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*$"
 
 
@@ -30,15 +31,18 @@ def read_search_results(responses: DataFrame, basket: DataFrame,
     """One row per kept search result: the first `limit` array elements of each response
     whose payload parses with a shopping_results array, tagged with the basket product.
 
-    The payload text is parsed with a declared schema in which every leaf is text, so a
-    quoted number survives; numbers are converted afterwards with try_cast.
+    Results are first read as texts and then parsed one by one, so that one that is no object
+    gives a row without values and leaves the others alone. In the declared schema of a result
+    every leaf is text, so a quoted number survives; numbers are converted with try_cast.
     """
     parsed = responses.select(
         "response_id", "basket_id", "fetched_at",
-        F.from_json("payload", SEARCH_PAYLOAD)["shopping_results"].alias("results"))
+        F.from_json("payload", RESULT_TEXTS)["shopping_results"].alias("results"))
     kept = parsed.where(F.col("results").isNotNull()).select(
         "response_id", "basket_id", "fetched_at",
-        F.posexplode(F.slice("results", 1, limit)).alias("result_index", "r"))
+        F.posexplode(F.slice("results", 1, limit)).alias("result_index", "result")).select(
+        "response_id", "basket_id", "fetched_at", "result_index",
+        F.from_json("result", SEARCH_RESULT).alias("r"))
     names = basket.select("basket_id", F.col("name").alias("product_name"), "category")
     return kept.join(names, "basket_id", "left")
 
@@ -56,8 +60,8 @@ def parse_listings(results: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
         _positive_or_null(r["extracted_old_price"]).alias("old_price"),
         r["source"].alias("seller"),
         _positive_or_null(r["rating"]).alias("rating"),
-        _positive_or_null(r["reviews"]).cast("bigint").alias("reviews"),
-        _positive_or_null(r["position"]).cast("bigint").alias("position"),
+        _positive_or_null(r["reviews"]).try_cast("bigint").alias("reviews"),
+        _positive_or_null(r["position"]).try_cast("bigint").alias("position"),
         F.col("fetched_at").alias("ingested_at"),
         r["product_id"].alias("product_id"),
         F.coalesce(multiple, F.lit(False)).alias("multiple_sources"),
@@ -78,7 +82,7 @@ def search_result_quality(responses: DataFrame, basket: DataFrame, rules: DataFr
 
     Results are read as text whatever they hold, so an odd one counts as kept.
     """
-    results = F.from_json("payload", "shopping_results array<string>")["shopping_results"]
+    results = F.from_json("payload", RESULT_TEXTS)["shopping_results"]
     titles = F.transform(F.slice("results", 1, limit), lambda r: F.get_json_object(r, "$.title"))
     # A response without results keeps one row, whose place is NULL.
     rows = (responses.select("basket_id", local_date(F.col("fetched_at"), tz).alias("fetch_date"),

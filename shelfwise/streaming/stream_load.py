@@ -10,10 +10,10 @@ only what is still missing. Late files for old dates are loaded too.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.schemas import RAW_COLUMNS, RAW_LISTINGS
+from shelfwise.sources.dated import in_dates
 from shelfwise.sources.lake import path_exists
 
 
@@ -22,11 +22,10 @@ def _append_new(target_path: str):
         spark = batch.sparkSession
         rows = batch.dropDuplicates(["record_id"]).select(*RAW_COLUMNS)
         if path_exists(spark, target_path):
-            dates = rows.select("ingest_date").distinct()
-            # The semi join on the batch's dates prunes the target's date partitions.
+            # With the batch's dates as literals, only their partitions of the target are read.
+            dates = [row["ingest_date"] for row in rows.select("ingest_date").distinct().collect()]
             existing = (spark.read.schema(RAW_LISTINGS).parquet(target_path)
-                        .join(F.broadcast(dates), "ingest_date", "left_semi")
-                        .select("record_id"))
+                        .where(in_dates("ingest_date", dates)).select("record_id"))
             rows = rows.join(existing, "record_id", "left_anti")
         rows.write.mode("append").partitionBy("ingest_date").parquet(target_path)
     return write_batch
