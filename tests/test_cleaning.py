@@ -108,3 +108,31 @@ def test_clean_listing_fields(spark):
     assert b["snapshot_date"] == dt.date(2026, 4, 5)
     assert b["discount_pct"] is None
     assert str(c["discount_pct"]) == "20.00"
+
+
+def test_rules_are_tried_on_distinct_titles_only(spark, small_root):
+    """A filter on the matched product must not bring the rules down to the listings."""
+    from shelfwise.plans import jobs
+    plan = jobs.clean_listings(spark, small_root)._jdf.queryExecution().optimizedPlan().toString()
+    lines = plan.splitlines()
+    matching = [line for line in lines if "none_of" in line and "lambda" in line]
+    assert matching
+    below = [line for line in lines if "Contains" in line or "lambda" in line]
+    assert not any("record_id" in line or "price" in line for line in below)
+
+
+def test_rule_audit_with_rivals(spark):
+    """Rule 1 takes titles from rule 2; rule 3 matches nothing. A replay counts once."""
+    from shelfwise.operators.rule_audit import audit_title_rules
+    from shelfwise.schemas import TITLE_RULES
+    rules = spark.createDataFrame([
+        (1, "Zephyr One Pro", 1, ["pro"], [], []), (2, "Zephyr One", 2, [], ["zephyr"], ["case"]),
+        (3, "Orla Book", 3, ["orla"], [], []), (4, "Zephyr", 2, ["one"], [], [])], TITLE_RULES)
+    pro = raw_row(title="ZEPHYR One Pro", product_name=" zephyr one PRO ")
+    rows = [pro, dict(pro), raw_row(title="Zephyr One Pro", product_name=None),
+            raw_row(title="zephyr one", product_name="Zephyr One"), raw_row(title="Zephyr One case"),
+            raw_row(title=None)]
+    found = {r["rule_id"]: tuple(r)[3:] for r in audit_title_rules(raw_df(spark, rows), rules).collect()}
+    # matched, won, lost, main rival, won from other searches
+    assert found == {1: (2, 2, 0, None, 1), 2: (3, 1, 2, 1, 0), 3: (0, 0, 0, None, 0),
+                     4: (4, 1, 3, 1, 1)}
