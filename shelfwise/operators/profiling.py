@@ -36,16 +36,17 @@ def describe_columns(df: DataFrame, numeric=NUMERIC_PROFILE_COLUMNS,
             v = F.col(c).cast("double")
             aggs += [F.count(v).alias(f"{c}__n"), F.avg(v).alias(f"{c}__mean"),
                      F.stddev_samp(v).alias(f"{c}__sd"), F.min(v).alias(f"{c}__min"),
-                     F.max(v).alias(f"{c}__max"),
-                     F.percentile(v, [0.25, 0.5, 0.75]).alias(f"{c}__q")]
+                     F.max(v).alias(f"{c}__max")]
         one = df.agg(*aggs)
         rows = F.array(*[F.struct(
             F.lit(c).alias("column_name"), F.col(f"{c}__n").alias("count"),
             F.col(f"{c}__mean").alias("mean"), F.col(f"{c}__sd").alias("stddev"),
-            F.col(f"{c}__min").alias("min"), F.col(f"{c}__q")[0].alias("q1"),
-            F.col(f"{c}__q")[1].alias("median"), F.col(f"{c}__q")[2].alias("q3"),
-            F.col(f"{c}__max").alias("max")) for c in numeric])
-        parts.append(one.select(F.inline(rows)).select(
+            F.col(f"{c}__min").alias("min"), F.col(f"{c}__max").alias("max")) for c in numeric])
+        values = df.select(F.inline(F.array(*[F.struct(
+            F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in numeric])))
+        quartiles = exact_percentiles(values, "column_name", "value", [0.25, 0.5, 0.75],
+                                      ["q1", "median", "q3"], spread=True)
+        parts.append(one.select(F.inline(rows)).join(quartiles, "column_name", "left").select(
             "column_name", F.lit("number").alias("kind"), "count", "mean", "stddev", "min",
             "q1", "median", "q3", "max", F.lit(None).cast("bigint").alias("distinct"),
             F.lit(None).cast("string").alias("top"),
@@ -104,17 +105,20 @@ def discount_audit(features: DataFrame) -> DataFrame:
     d = F.col("discount_pct")
     on_sale = F.col("is_on_sale") == 1
     depth = F.when(on_sale, d.cast("double"))
+    # One group of all rows: its quartiles are joined to the single row of counts.
+    depths = exact_percentiles(features.select(F.lit(1).alias("all_rows"), depth.alias("depth")),
+                               "all_rows", "depth", [0.25, 0.5, 0.75],
+                               ["depth_p25", "depth_median", "depth_p75"], spread=True)
     return features.agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(on_sale).alias("on_sale_rows"),
         F.count(d).alias("with_discount"), F.count_if(d < 0).alias("negative_discount"),
         F.count_if(d == 0).alias("zero_discount"),
-        F.percentile(depth, [0.25, 0.5, 0.75]).alias("_q"), F.max(depth).alias("depth_max"),
-    ).select(
+        F.max(depth).alias("depth_max"), F.lit(1).alias("all_rows"),
+    ).join(depths, "all_rows", "left").select(
         "rows", "on_sale_rows",
         _count_pct(F.col("on_sale_rows"), F.col("rows")).alias("sale_rate_pct"),
         "with_discount", "negative_discount", "zero_discount",
-        F.col("_q")[0].alias("depth_p25"), F.col("_q")[1].alias("depth_median"),
-        F.col("_q")[2].alias("depth_p75"), "depth_max")
+        "depth_p25", "depth_median", "depth_p75", "depth_max")
 
 
 def price_histogram(df: DataFrame, by: str = "category", bins: int = 30) -> DataFrame:

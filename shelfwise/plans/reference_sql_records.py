@@ -82,7 +82,54 @@ PUBLISH_CHECKED_LISTINGS = CLEAN_CTES + """,
     LEFT JOIN flagged f USING (record_id) LEFT JOIN title_class k ON lower(r.title) = k.t)
 SELECT * FROM judged WHERE len(reasons) > 0"""
 
+DESCRIBE_COLUMNS = " UNION ALL ".join(
+    [f"""SELECT '{c}' AS column_name, 'number' AS kind, count({c}) AS count, avg({c}) AS mean,
+       stddev_samp({c}) AS stddev, min({c})::DOUBLE AS min, quantile_cont({c}::DOUBLE, 0.25) AS q1,
+       quantile_cont({c}::DOUBLE, 0.5) AS median, quantile_cont({c}::DOUBLE, 0.75) AS q3,
+       max({c})::DOUBLE AS max, NULL::BIGINT AS distinct_values, NULL AS top, NULL::BIGINT AS top_freq
+       FROM raw_listings""" for c in ("price", "old_price", "rating", "reviews", "position")]
+    + [f"""SELECT '{c}', 'text', coalesce(sum(n), 0), NULL, NULL, NULL, NULL, NULL, NULL, NULL, count(*),
+       arg_min(v, (-n, v)), max(n)
+       FROM (SELECT {c} AS v, count(*) AS n FROM raw_listings WHERE {c} IS NOT NULL GROUP BY {c})"""
+       for c in ("product_name", "category", "title", "seller", "second_hand_condition")])
+
+PRICE_HISTORY = CLEAN_CTES + """
+SELECT snapshot_date, product_name, category, avg_price FROM changes"""
+
+PRICE_POINTS = CLEAN_CTES + "SELECT product_name, category, price FROM fact"
+
+RATING_STATUS_COUNTS = CLEAN_CTES + """
+SELECT rating_status, count(*) AS listings FROM fact GROUP BY rating_status"""
+
+SELLERS_PER_PRODUCT = CLEAN_CTES + "SELECT product_name, category, seller_count FROM summary"
+
+SERIES_MISSING_DAYS = CLEAN_CTES + """,
+  spans AS (SELECT product_id, store_id, min(snapshot_date) AS lo, max(snapshot_date) AS hi
+            FROM daily_rows WHERE snapshot_date IS NOT NULL GROUP BY product_id, store_id),
+  days AS (SELECT product_id, store_id,
+                  CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS missing_date FROM spans)
+SELECT d.* FROM days d ANTI JOIN daily_rows r
+  ON r.product_id = d.product_id AND r.store_id = d.store_id AND r.snapshot_date = d.missing_date"""
+
+DISCOUNT_AUDIT = CLEAN_CTES + """
+SELECT count(*) AS rows, count(*) FILTER (WHERE discount_pct > 0) AS on_sale_rows,
+       CAST(round(count(*) FILTER (WHERE discount_pct > 0) * 100 / count(*), 2) AS DECIMAL(18,2)),
+       count(discount_pct) AS with_discount, count(*) FILTER (WHERE discount_pct < 0),
+       count(*) FILTER (WHERE discount_pct = 0),
+       quantile_cont(discount_pct::DOUBLE, 0.25) FILTER (WHERE discount_pct > 0),
+       quantile_cont(discount_pct::DOUBLE, 0.5) FILTER (WHERE discount_pct > 0),
+       quantile_cont(discount_pct::DOUBLE, 0.75) FILTER (WHERE discount_pct > 0),
+       max(discount_pct::DOUBLE) FILTER (WHERE discount_pct > 0)
+FROM daily_rows"""
+
 QUERIES = {
+    "describe_columns": DESCRIBE_COLUMNS,
+    "price_history": PRICE_HISTORY,
+    "price_points": PRICE_POINTS,
+    "rating_status_counts": RATING_STATUS_COUNTS,
+    "sellers_per_product": SELLERS_PER_PRODUCT,
+    "series_missing_days": SERIES_MISSING_DAYS,
+    "discount_audit": DISCOUNT_AUDIT,
     "audit_title_rules": AUDIT_TITLE_RULES,
     "lake_arrival_calendar": LAKE_ARRIVAL_CALENDAR,
     "cheapest_seller_days": CHEAPEST_SELLER_DAYS,
