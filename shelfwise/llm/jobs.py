@@ -100,8 +100,9 @@ def document_subwords(spark: SparkSession, root: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 4096 tokens."""
-    return packing.pack_documents(_documents(spark, root, "doc_id", "text")).drop("gap")
+    """Where each piece of each document lies in sequences of 4096 tokens, and by how many
+    sequences at most its partition may be above the fewest possible (gap)."""
+    return packing.pack_documents(_documents(spark, root, "doc_id", "text"))
 
 
 def document_personal_data(spark: SparkSession, root: str) -> DataFrame:

@@ -94,6 +94,9 @@ class HashTables:
         return names
 
 
+EXACT = HashTables(0, tables=1)  # a single bucket, so that every vector is compared
+
+
 def cosines(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return (queries @ vectors.T) / np.linalg.norm(queries, axis=1)[:, None] / np.linalg.norm(
         vectors, axis=1)
@@ -105,10 +108,10 @@ def fit_tables(vectors: DataFrame, neighbours: int, recall: float = RECALL) -> H
     The sample has at most SAMPLE_VECTORS vectors. Neighbours in it are farther apart than
     among all vectors, so the number of probes errs on the high side.
     """
-    directions = max(0, round(math.log(max(vectors.count(), 1) / BUCKET_VECTORS, 3)))
-    if not directions:
-        return HashTables(0, tables=1)
+    directions = max(1, round(math.log(max(vectors.count(), 1) / BUCKET_VECTORS, 3)))
     rows = [row[0] for row in vectors.select("embedding").limit(SAMPLE_VECTORS).collect()]
+    if len(rows) < 2:
+        return HashTables(directions)
     length = max(map(len, rows))
     sample = np.array([row for row in rows if len(row) == length], float)
     tried = HashTables(directions)
@@ -116,14 +119,13 @@ def fit_tables(vectors: DataFrame, neighbours: int, recall: float = RECALL) -> H
     queries = sample[:SAMPLE_QUERIES]
     nearest = np.argsort(-cosines(queries, sample), axis=1)[:, 1:neighbours + 1]
     probes = 1
-    while probes < 3 ** directions:
+    while True:
         tried = HashTables(directions, probes=probes)
         found = [np.isin(owners[near], names).any(axis=1).mean()
                  for near, names in zip(nearest, tried.probed(queries), strict=True)]
-        if np.mean(found) >= recall:
-            break
+        if np.mean(found) >= recall or probes >= 3 ** directions:
+            return tried
         probes *= 2
-    return tried
 
 
 def _hashed(vectors: DataFrame, tables: HashTables, probe: bool) -> DataFrame:
@@ -168,7 +170,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int =
     part, and vectors of different lengths are not compared. Equal scores are ordered by vec_id.
 
     Equal vectors are compared once. Of each such group the smallest ids are enough, as all
-    its members have the same score.
+    its members have the same score. A query that finds too few vectors in its buckets is compared
+    with all. Give `tables=EXACT` to compare all queries with all vectors.
     """
     vectors, queries = (usable(df.select(F.col("vec_id").cast("long"),
                                          F.col("embedding").cast("array<float>")))
@@ -179,7 +182,22 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int =
                    .withColumn("id", F.get("ids", F.lit(0))), "distinct-vectors")
     asked = saved(queries.groupBy("embedding").agg(F.min("vec_id").alias("id")), "distinct-queries")
     tables = tables or fit_tables(groups, neighbours)
+    answers = saved(_search(groups, asked, tables, neighbours), "answers")
+    if tables != EXACT:
+        enough = F.coalesce(F.size("near") > neighbours, F.lit(False))
+        few = answers.filter(~enough).select("embedding", "id")
+        if not few.isEmpty():
+            answers = answers.filter(enough).unionByName(_search(groups, few, EXACT, neighbours))
+    others = F.filter("near", lambda one: one["vec_id"] != F.col("query_id"))
+    return (queries.withColumnRenamed("vec_id", "query_id").join(answers.drop("id"), "embedding")
+            .select("query_id", F.posexplode(F.slice(others, 1, neighbours)).alias("at", "one"))
+            .select("query_id", (F.col("at") + 1).alias("rank"), F.col("one.vec_id").alias("vec_id"),
+                    (-F.col("one.cost")).alias("score")))
 
+
+def _search(groups: DataFrame, asked: DataFrame, tables: HashTables, neighbours: int) -> DataFrame:
+    """The asked vectors (id, embedding) with `near`, the best of `groups` found in the buckets
+    that they look into: structs of cost (the negative score) and vec_id, in order."""
     index = saved(_hashed(groups.select("id", "embedding"), tables, probe=False), "index")
     probes = saved(_hashed(asked.select("id", "embedding"), tables, probe=True), "probes")
     # Buckets that are too large for one task are compared block by block.
@@ -218,9 +236,4 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int =
             .select("query", F.explode("ids").alias("vec_id"), "score")
             .groupBy("query").agg(F.sort_array(F.collect_list(
                 F.struct((-F.col("score")).alias("cost"), "vec_id"))).alias("near")))
-    answers = asked.join(near, asked.id == near["query"]).select("embedding", "near")
-    others = F.filter("near", lambda one: one["vec_id"] != F.col("query_id"))
-    return (queries.withColumnRenamed("vec_id", "query_id").join(answers, "embedding")
-            .select("query_id", F.posexplode(F.slice(others, 1, neighbours)).alias("at", "one"))
-            .select("query_id", (F.col("at") + 1).alias("rank"), F.col("one.vec_id").alias("vec_id"),
-                    (-F.col("one.cost")).alias("score")))
+    return asked.join(near, asked.id == near["query"], "left").select("id", "embedding", "near")

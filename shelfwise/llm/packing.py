@@ -123,7 +123,8 @@ def _pack_partitions(pieces: DataFrame, partitions: int, round_number: int,
         return rows.drop(columns="part").assign(
             sequence_id=first + bins, offset=offsets, gap=opened - fewest_bins(lengths, capacity))
 
-    part = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32", F.lit(round_number)),
+    # Pieces are told apart by their place in the written table: ids and texts may repeat.
+    part = F.pmod(F.xxhash64(F.monotonically_increasing_id(), F.lit(round_number)),
                   F.lit(partitions))
     return (pieces.withColumn("part", part).groupBy("part")
             .applyInPandas(pack, PACKED_SCHEMA))

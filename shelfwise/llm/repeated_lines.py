@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.common import add_columns, map_batches, saved, shuffle_partitions
+from shelfwise.llm.common import add_columns, map_batches, saved, shuffle_partitions, spare_name
 from shelfwise.session import new_work_folder
 
 MIN_CHARACTERS = 10
@@ -70,16 +70,16 @@ class LineRuns:
             self._add_run(merged, level + 1)
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """Adds _number: the doc_id, or for a row without one a number of its own above all ids.
+def _numbered(docs: DataFrame, name: str) -> DataFrame:
+    """Adds a column `name`: the doc_id, or for a row without one a number of its own above all ids.
 
     Only rows without an id are written, so that each keeps its number when read again.
     """
     own = F.lit(1 << 62).cast(NUMBER) * 2 + F.monotonically_increasing_id()
-    without = saved(docs.filter("doc_id is null").withColumn("_number", own.cast(NUMBER)),
+    without = saved(docs.filter("doc_id is null").withColumn(name, own.cast(NUMBER)),
                     "documents-without-id")
     return (docs.filter("doc_id is not null")
-            .withColumn("_number", F.col("doc_id").cast("long").cast(NUMBER)).unionByName(without))
+            .withColumn(name, F.col("doc_id").cast("long").cast(NUMBER)).unionByName(without))
 
 
 def _document_lines(docs: DataFrame, min_characters: int) -> DataFrame:
@@ -97,7 +97,7 @@ def _document_lines(docs: DataFrame, min_characters: int) -> DataFrame:
 
         return split
 
-    return map_batches(docs.select("_number", "text"), start, f"line_key binary, doc_id {NUMBER}")
+    return map_batches(docs, start, f"line_key binary, doc_id {NUMBER}")
 
 
 def drop_repeated_lines(docs: DataFrame, min_characters: int = MIN_CHARACTERS,
@@ -109,8 +109,9 @@ def drop_repeated_lines(docs: DataFrame, min_characters: int = MIN_CHARACTERS,
     other columns stay. A NULL text counts as one empty line and stays NULL. Rows that share a
     doc_id are one document. Each row without one is a document of its own after all others.
     """
-    docs = _numbered(docs)
-    lines = saved(_document_lines(docs, min_characters), "document-lines")
+    number, keys = spare_name(docs, "number"), spare_name(docs, "line_keys")
+    docs = _numbered(docs, number)
+    lines = saved(_document_lines(docs.select(number, "text"), min_characters), "document-lines")
     runs = LineRuns(docs.sparkSession, shuffle_partitions(docs))
     shares = [i / batches for i in range(1, batches)]
     limits = lines.agg(F.percentile_approx("doc_id", shares)).first()[0] or []
@@ -122,7 +123,7 @@ def drop_repeated_lines(docs: DataFrame, min_characters: int = MIN_CHARACTERS,
     first, *rest = runs.lines()
     for run in rest:
         first = first.unionByName(run)
-    own = first.groupBy("doc_id").agg(F.collect_list("line_key").alias("own_line_keys"))
+    own = first.groupBy("doc_id").agg(F.collect_list("line_key").alias(keys))
 
     def start():
         def drop(columns: list[pa.Array]) -> list:
@@ -139,7 +140,7 @@ def drop_repeated_lines(docs: DataFrame, min_characters: int = MIN_CHARACTERS,
 
         return drop
 
-    joined = docs.join(own.withColumnRenamed("doc_id", "_number"), "_number", "left").drop("_number")
-    return add_columns(joined, start, ["text", "own_line_keys"], {
+    joined = docs.join(own.withColumnRenamed("doc_id", number), number, "left").drop(number)
+    return add_columns(joined, start, ["text", keys], {
         "text": ("string", pa.string()), "n_lines": ("long", pa.int64()),
-        "n_dropped": ("long", pa.int64())}).drop("own_line_keys")
+        "n_dropped": ("long", pa.int64())}).drop(keys)

@@ -1,7 +1,9 @@
 """Encodes texts into the pieces of a SentencePiece vocabulary, and decodes them.
 
-Of all ways to cut a text into pieces, encoding takes the one with the largest sum of piece
-scores. An Aho-Corasick automaton reads the text once; at each position its output links
+Of all ways to cut a text into pieces, encoding takes one with the fewest pieces, and of those the
+one whose pieces rank highest in the vocabulary. (The scores of the vocabulary are the ranks of its
+merges; their plain sum would favour many high-ranking pieces over few.) Both are one sum: each
+piece costs 1 and a tiny share of its rank. An Aho-Corasick automaton reads the text once; at each position its output links
 list the pieces that end there, and each of them may improve the best sum so far.
 """
 
@@ -21,7 +23,8 @@ from shelfwise.llm.vocabulary import SPACE, Lattice, Vocabulary
 LATIN, MARKS = "A-Za-zÀ-ÖØ-öø-ÿ", r"\x00-@\[-`{-¿"
 WORD = re.compile(f"{SPACE}*(?:[{LATIN}]+(?=[{MARKS}{SPACE}]|$)|[{MARKS}]+(?=[{LATIN}{SPACE}]|$)"
                   f"|[^{SPACE}]+)|{SPACE}+")
-UNKNOWN_PENALTY = 10.0
+RANK_SHARE = 1e-10
+UNKNOWN_COST = 10.0  # of a character that no piece holds
 WORDS_KEPT = 600_000  # seeking the best pieces is costly, so more words are remembered
 
 
@@ -36,8 +39,7 @@ class SubwordCodec:
         self.texts = [piece.replace(SPACE, " ").encode() for piece in self.vocabulary.pieces]
         for byte, i in self.vocabulary.bytes.items():
             self.texts[i] = bytes([byte])
-        unknown = min(self.vocabulary.scores[i] for i in self.vocabulary.ordinary)
-        self.scores = np.array(self.vocabulary.scores + [unknown - UNKNOWN_PENALTY])
+        self.scores = np.append(RANK_SHARE * np.array(self.vocabulary.scores) - 1, -UNKNOWN_COST)
         self.memory = WordMemory(self._best_pieces, WORDS_KEPT)
 
     def _best_pieces(self, words: list[str]) -> list[bytes]:

@@ -124,7 +124,7 @@ def vectors(n, rng):
     return [(i, (centres[i % 30] + 0.5 * rng.normal(size=16)).astype("f4").tolist()) for i in range(n)]
 
 
-@pytest.mark.parametrize("directions", [0, 3])
+@pytest.mark.parametrize("directions", [0, 3, None])
 def test_neighbours(spark, directions):
     rng = np.random.default_rng(2)
     rows = vectors(1500, rng)
@@ -133,7 +133,8 @@ def test_neighbours(spark, directions):
     odd = [None, [0.0] * 16, [1.0, None] * 8, [float("nan")] * 16, [float("inf")] + [1.0] * 15]
     table = spark.createDataFrame(rows + [(3000 + i, v) for i, v in enumerate(odd)],
                                   "vec_id long, embedding array<float>")
-    tables = nearest.HashTables(directions, probes=12) if directions else None
+    # Exact, with given hash tables, and with those fitted to the vectors.
+    tables = {0: nearest.EXACT, 3: nearest.HashTables(3, probes=12), None: None}[directions]
     found = defaultdict(list)
     for row in nearest.nearest_neighbours(table, table.filter("vec_id % 50 = 0"), 5, tables).collect():
         found[row["query_id"]].append((row["rank"], row["vec_id"], row["score"]))
@@ -147,7 +148,7 @@ def test_neighbours(spark, directions):
         order = [i for i in np.lexsort((ids, -scores)) if ids[i] != query][:5]
         assert [n[0] for n in near] == [1, 2, 3, 4, 5]
         hits += len({n[1] for n in near} & {ids[i] for i in order})
-        if not directions:
+        if directions == 0:
             assert [n[1] for n in near] == [ids[i] for i in order]
     assert hits >= 0.9 * 5 * len(found)
 

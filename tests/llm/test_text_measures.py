@@ -5,6 +5,7 @@ import re
 from functools import cache
 
 import numpy as np
+from sentencepiece import SentencePieceProcessor
 
 from shelfwise.llm import language, personal_data, quality_model, quality_rules, subwords
 from tests.llm.texts import PRIVATE, SCHEMA, documents
@@ -78,6 +79,14 @@ def test_subwords_have_the_best_sum_and_decode(spark):
     assert all((r["n_pieces"] == 0) == (not r["text"]) for r in found)
 
 
+def test_no_more_pieces_than_merging_gives():
+    folder = os.environ["TOKENIZER_DIR"]
+    merging = SentencePieceProcessor(model_file=os.path.join(folder, "piece_bpe_32k.model"))
+    texts = [row[1] for row in documents() if row[1]]
+    ours = [len(ids) for ids in subwords.SubwordCodec(folder).encode(texts)]
+    assert sum(ours) <= sum(map(len, merging.encode(texts, num_threads=1)))
+
+
 def test_words_can_be_cut_between_letters_and_marks():
     mixed = re.compile(f"[{subwords.LATIN}][{subwords.MARKS}]|[{subwords.MARKS}][{subwords.LATIN}]|[^▁]▁")
     vocabulary = subwords.SubwordCodec().vocabulary

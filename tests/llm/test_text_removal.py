@@ -96,3 +96,11 @@ def test_runs_are_merged_by_level(spark):
     assert [len(level) for level in runs.levels] == [1, 0, 1]
     held = {(bytes(r["line_key"])[0], r["doc_id"]) for run in runs.lines() for r in run.collect()}
     assert held == {(0, 0), (1, 0), (2, 0), (3, 1), (4, 2), (5, 3), (6, 4)}
+
+
+def test_columns_of_any_name_pass_through(spark):
+    rows = spark.createDataFrame([(1, "a line of text", 7, "x", "y"), (2, "a line of text", 8, "x", "y")],
+                                 "doc_id long, text string, number long, line_keys string, _number string")
+    found = repeated_lines.drop_repeated_lines(rows).orderBy("doc_id").collect()
+    assert [(r["number"], r["line_keys"], r["_number"], r["n_dropped"]) for r in found] == [
+        (7, "x", "y", 0), (8, "x", "y", 1)]
