@@ -17,7 +17,7 @@ from shelfwise.llm import (
     personal_data,
     repeated_lines,
 )
-from shelfwise.llm.common import saved
+from shelfwise.llm.common import saved, spare_name
 
 
 def _with_text(docs: DataFrame, like: DataFrame) -> DataFrame:
@@ -52,13 +52,14 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     It is the one with the smallest doc_id. Ids may repeat or be missing, so rows are told
     apart by a number of their own.
     """
-    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    groups = near_duplicates.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
-    kept = (groups.select(F.col("doc_id").alias("_row"), "component_id")
-            .join(rows.select("_row", "doc_id"), "_row")
-            .groupBy("component_id").agg(first.alias("first")).select("first._row"))
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    row = spare_name(docs, "row")
+    rows = saved(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates.near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row))
+    kept = (groups.select(F.col("doc_id").alias(row), "component_id")
+            .join(rows.select(row, "doc_id"), row)
+            .groupBy("component_id").agg(first.alias("first")).select(F.col("first")[row].alias(row)))
+    return rows.join(kept, row, "left_semi").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
