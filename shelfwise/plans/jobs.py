@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators import (analytics, arrivals, checks, cleaning, forecast, insights,
                                  marts, profiling, rule_audit, tables)
 from shelfwise.plans.inputs import MartInputs, write_once
-from shelfwise.schemas import RAW_COLUMNS, RAW_LISTINGS
+from shelfwise.schemas import RAW_COLUMNS
 from shelfwise.session import new_work_folder
 from shelfwise.sources import lake, loads, search
 from shelfwise.sources.tables import read_table
@@ -739,9 +739,10 @@ def build_marts_from(raw: DataFrame, rules: DataFrame, root_out: str) -> DataFra
                                  "table_name string, row_count bigint")
 
 
-def build_marts(spark, root):
+def build_marts(spark, root, path: str | None = None):
+    """Builds all marts and reports their rows. Give `path` to replace lasting tables."""
     m = _m(spark, root)
-    return build_marts_from(m.raw, m.rules, new_work_folder(spark, "marts"))
+    return build_marts_from(m.raw, m.rules, path or new_work_folder(spark, "marts"))
 
 
 def export_table(spark, root, fmt: str = "json"):
@@ -752,59 +753,3 @@ def export_table(spark, root, fmt: str = "json"):
         return spark.read.schema(summary.schema).json(path)
     return spark.read.schema(summary.schema).option("header", "true").option(
         "nullValue", "null").csv(path)
-
-
-def daily_refresh(spark, root, as_of=AS_OF_DATE):
-    """The scheduled run: ingest cached responses into a lake, load the new dates next to
-    the existing raw table, apply retention, rebuild the marts, run the suite and, only
-    if it passes, forecast (and retrain on Sundays). Returns one row per step."""
-    t = _m(spark, root).tables
-    work = new_work_folder(spark, "daily-run")
-    steps = []
-    parsed = search.ingest_search_responses(t.search_responses, t.basket)
-    as_raw = parsed.select(
-        F.substring(F.md5(F.concat_ws("-", "response_id", "result_index")), 1, 16)
-        .alias("record_id"),
-        *[c for c in RAW_COLUMNS if c not in ("record_id", "landed_at")],
-        F.col("ingested_at").alias("landed_at")).select(*RAW_COLUMNS)
-    landed = lake.land_partition(as_raw, f"{work}/lake")
-    steps.append(("ingest", landed.count()))
-    log_path = f"{work}/load_log"
-    read_table(spark, root, "load_log").write.parquet(log_path)
-    search_lake = lake.read_partitions(spark, f"{work}/lake")
-    loaded = loads.backfill(search_lake, f"{work}/loaded", log_path,
-                           dt.datetime.combine(as_of, dt.time(8, 0)))
-    steps.append(("load", loaded.agg(F.sum("rows_loaded")).first()[0] or 0))
-    current = t.raw_listings.unionByName(loads.warehouse(spark, f"{work}/loaded").read())
-    retained = loads.apply_retention(current, dt.datetime.combine(as_of, dt.time(0, 0)))
-    raw_path, n_raw = lake.replace_table(retained, f"{work}/raw_listings")
-    steps.append(("expire", n_raw))
-    raw = spark.read.schema(RAW_LISTINGS).parquet(raw_path)
-    report = build_marts_from(raw, t.title_rules, f"{work}/marts")
-    steps.append(("build_marts", report.agg(F.sum("row_count")).first()[0]))
-    marts_root = f"{work}/marts"
-    built = {name: lake.read_current(spark, f"{marts_root}/{name}")
-             for name in ["clean_listings", "product_dimension", "store_dimension",
-                          "price_fact", "daily_price_changes", "series_features"]}
-    m = _m(spark, root)
-    quality = checks.quality_report(built, accepted_lists(m))
-    q_path, _ = lake.replace_table(quality, f"{work}/quality_report")
-    failed = spark.read.parquet(q_path).where(~F.col("passed")).count()
-    steps.append(("checks", failed))
-    if failed == 0:
-        features = built["series_features"]
-        eligible = forecast.eligible_series(features, m.series_rules)
-        split = forecast.holdout_split(features, eligible)
-        retrain = as_of.weekday() == 6
-        fits = _materialize(forecast.fit_with_holdout(features, eligible, m.series_rules),
-                            f"{work}/models")
-        models, scores = fits.where("not holdout").drop("holdout"), forecast.holdout_scores(fits, split)
-        frame = forecast.future_frame(features, eligible, as_of)
-        rows = forecast.forecast_rows(models, frame, scores, as_of)
-        _, n_fc = replace_forecasts(rows, models, f"{work}/forecasts")
-        steps.append(("forecast", n_fc))
-        steps.append(("retrain", 1 if retrain else 0))
-    else:
-        steps += [("forecast", 0), ("retrain", 0)]
-    return spark.createDataFrame([(s, int(n)) for s, n in steps], "step string, rows bigint")
-

@@ -5,10 +5,16 @@ from __future__ import annotations
 
 import pytest
 
-from shelfwise.plans import checked_publication, jobs, reference_sql, reference_sql_records
+from shelfwise.plans import (
+    checked_publication,
+    jobs,
+    reference_sql,
+    reference_sql_market,
+    reference_sql_records,
+)
 from tests.compare import duck, duck_rows, spark_rows
 
-QUERIES = reference_sql.QUERIES | reference_sql_records.QUERIES
+QUERIES = reference_sql.QUERIES | reference_sql_records.QUERIES | reference_sql_market.QUERIES
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
