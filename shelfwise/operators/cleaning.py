@@ -69,7 +69,10 @@ def fence_input(raw: DataFrame, required=REQUIRED_COLUMNS) -> DataFrame:
     return distinct_records(kept).withColumn("category", normalized_category("category"))
 
 
-def _floor_expr(category: Column, floors: dict, default_floor: float) -> Column:
+def price_floor(category: Column, floors: dict | None = None,
+                default_floor: float = DEFAULT_FLOOR) -> Column:
+    """The lowest plausible price in a normalized category."""
+    floors = CATEGORY_FLOORS if floors is None else floors
     expr = F.lit(float(default_floor))
     for name, value in sorted(floors.items(), reverse=True):
         expr = F.when(category == F.lit(name), F.lit(float(value))).otherwise(expr)
@@ -81,7 +84,7 @@ def _fence_columns(df: DataFrame, k: float, floors: dict, default_floor: float)
     return df.select(
         "category", "listings", "q1", "q3",
         F.greatest(F.col("q1") - F.lit(k) * iqr,
-                   _floor_expr(F.col("category"), floors, default_floor)).alias("lower_fence"),
+                   price_floor(F.col("category"), floors, default_floor)).alias("lower_fence"),
         (F.col("q3") + F.lit(k) * iqr).alias("upper_fence"),
     )
 

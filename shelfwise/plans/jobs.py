@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import (analytics, arrivals, checks, cleaning, forecast, insights,
-                                 marts, profiling, rule_audit, tables)
+                                 marts, price_claims, profiling, rule_audit, tables,
+                                 title_guesses)
 from shelfwise.plans.inputs import MartInputs, write_once
 from shelfwise.schemas import RAW_COLUMNS
 from shelfwise.session import new_work_folder
@@ -61,6 +62,13 @@ def audit_title_rules(spark, root):
     return rule_audit.audit_title_rules(m.raw, m.rules)
 
 
+def suggest_products_for_titles(spark, root):
+    """The product that each title most likely means, also where no title rule matches."""
+    m = _m(spark, root)
+    titles = write_once(title_guesses.known_titles(m.raw, m.rules), new_work_folder(spark, "titles"))
+    return title_guesses.suggest_products(titles)
+
+
 def clean_listings(spark, root):
     """The cleaned listings."""
     return _m(spark, root).clean
@@ -253,6 +261,11 @@ def value_counts(spark, root, column: str = "seller", where=None, limit=None):
     return profiling.value_counts(_m(spark, root).raw, column, where, limit)
 
 
+def verify_claimed_discounts(spark, root):
+    """Advertised discounts against the offer's own prices of the 30 days before."""
+    return price_claims.verify_discounts(_m(spark, root).clean)
+
+
 def discount_audit(spark, root):
     return profiling.discount_audit(_m(spark, root).share_clean().features)
 

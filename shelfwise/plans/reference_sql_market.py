@@ -157,7 +157,24 @@ CLEANING_FUNNEL = CLEAN_CTES + f"""
 SELECT stage_order, stage, rows_left, rows_removed, {_pct("raw_rows - rows_left", "raw_rows")}
 FROM losses"""
 
+VERIFY_CLAIMED_DISCOUNTS = CLEAN_CTES + f"""
+, earlier AS (
+  SELECT c.record_id, count(DISTINCT e.snapshot_date) AS earlier_days,
+         min(e.price) AS earlier_low, max(e.price) AS earlier_high
+  FROM clean c LEFT JOIN clean e
+    ON c.product_name = e.product_name AND c.seller = e.seller AND c.product_id = e.product_id
+   AND e.snapshot_date BETWEEN c.snapshot_date - 30 AND c.snapshot_date - 1
+  GROUP BY c.record_id)
+SELECT c.record_id, product_name, seller, snapshot_date, price, old_price, discount_pct,
+       earlier_days, earlier_low, earlier_high,
+       {_pct(_cents("earlier_low") + " - " + _cents("price"), _cents("earlier_low"))},
+       CASE WHEN earlier_days = 0 THEN 'no_history' WHEN earlier_high < old_price THEN 'never_charged'
+            WHEN price >= earlier_low THEN 'no_saving' ELSE 'real' END
+FROM clean c JOIN earlier USING (record_id)
+WHERE discount_pct > 0 AND snapshot_date IS NOT NULL"""
+
 QUERIES = {
+    "verify_claimed_discounts": VERIFY_CLAIMED_DISCOUNTS,
     "change_vs_previous": CHANGE_VS_PREVIOUS,
     "best_deals": BEST_DEALS,
     "period_change": PERIOD_CHANGE,
