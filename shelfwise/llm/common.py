@@ -13,6 +13,7 @@ from shelfwise.session import new_work_folder
 
 # Documents are handed to Python in small batches: very long texts then stay in bounds.
 TEXTS_PER_BATCH = 512
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 # Distinct words whose results a worker keeps; the memory is cleared when it is full. Common
 # words come back at once, and rare ones are not worth their room beside the executor's heap.
@@ -63,7 +64,14 @@ def map_batches(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], pa.
 
     `make` runs once for each task and returns the function, so that dictionaries and
     models are built once and reused by all batches of the task.
+
+    Lowers the session's batch size where it is larger, because Spark fills a whole batch
+    outside its heap before Python sees any of it.
     """
+    session = df.sparkSession.conf
+    if not 0 < int(session.get(BATCH_SETTING)) <= TEXTS_PER_BATCH:
+        session.set(BATCH_SETTING, str(TEXTS_PER_BATCH))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = make()
         for batch in batches:

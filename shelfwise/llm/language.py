@@ -8,6 +8,7 @@ text goes to the language under which its words are most probable.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -59,11 +60,11 @@ class LanguageModel:
 
 
 def _piece_probabilities(texts: pd.Series, tokenizer_dir: str | None) -> np.ndarray:
-    words = pd.Series([SPACE + w for text in texts for w in LETTERS.findall(text.lower())]).value_counts()
+    words = Counter(SPACE + w for text in texts for w in LETTERS.findall(text.lower()))
     pieces = Vocabulary(tokenizer_dir)
     log_p = np.full(len(pieces.lengths), -np.log(len(pieces.lengths)))
     log_p[-1] = UNKNOWN_CHARACTER
-    names, times = words.index.to_list(), words.to_numpy(float)
+    names, times = list(words), np.array(list(words.values()), float)
     for _ in range(PASSES):
         counts = np.full(len(log_p), SMOOTHING)
         for at in range(0, len(names), 10_000):
