@@ -125,9 +125,10 @@ def approx_price_fences(complete: DataFrame, k: float = FENCE_MULTIPLIER,
 def flag_outliers(complete: DataFrame, fences: DataFrame) -> DataFrame:
     """Add strict too-high / too-low flags and the cent-rounded fences to each listing.
 
-    The fence table has one row per category.
+    The fence table has one row per category, so it is sent to the listings. They have few
+    categories: dealt out by category, they would go to as few tasks, however many there are.
     """
-    small = fences.select("category", "lower_fence", "upper_fence")
+    small = F.broadcast(fences.select("category", "lower_fence", "upper_fence"))
     joined = complete.join(small, on="category", how="left")
     return (joined
             .withColumn("is_price_too_high",

@@ -48,6 +48,19 @@ def test_null_category_has_no_fence(spark):
     assert not r["is_price_too_high"] and not r["is_price_too_low"]
 
 
+def test_listings_stay_in_place_when_they_meet_their_fences(spark):
+    """Few categories would mean few tasks, so the fences must go to the listings at any size."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        complete = cleaning.complete_listings(raw_df(spark, [raw_row(), raw_row(category="phone")]))
+        flagged = cleaning.flag_outliers(complete, cleaning.price_fences(complete))
+        plan = flagged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin [category" in plan and "SortMergeJoin" not in plan
+
+
 def test_replays_count_once_and_incomplete_rows_drop(spark):
     a = raw_row(price=100.0, category="audio")
     rows = [a, dict(a), raw_row(price=None, category="audio"),
