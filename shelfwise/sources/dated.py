@@ -22,6 +22,8 @@ from shelfwise.sources.lake import NO_DATE, find_folders, read_current, replace_
 
 Dates = Iterable[dt.date | None]
 
+ROWS_PER_PART = 250_000  # rows of one date that one task gathers
+
 
 def in_dates(column: str, dates: Dates) -> Column:
     """Whether a column holds one of the dates, given as literals so that partitions are pruned.
@@ -31,6 +33,20 @@ def in_dates(column: str, dates: Dates) -> Column:
     return (known | F.col(column).isNull()) if None in dates else known
 
 
+def gather_dates(rows: DataFrame, key: list[str], largest: int, alike: str,
+                 date_column: str = "ingest_date") -> DataFrame:
+    """One row per date and `key`, with the rows of a date gathered in few tasks.
+
+    One shuffle does both, so rows move once on their way into a table kept by date. `largest` is
+    about how many rows the fullest date has; each ROWS_PER_PART of them can go to another task.
+    Rows equal in `alike` resemble each other; they travel side by side, which compresses better.
+    """
+    parts = largest // ROWS_PER_PART + 1
+    return (rows.withColumn("_part", F.pmod(F.xxhash64(*key), F.lit(parts)))
+            .sortWithinPartitions(date_column, alike).repartition(date_column, "_part")
+            .dropDuplicates([date_column, "_part", *key]).drop("_part"))
+
+
 class DatedTable:
     """A table of `schema` under `path`, kept by its date column."""
 
@@ -55,12 +71,14 @@ class DatedTable:
         return (self.spark.read.schema(self.schema).option("basePath", self.rows)
                 .parquet(*folders).select(*self.schema.names))
 
-    def replace(self, rows: DataFrame, dates: Dates = ()) -> list[dt.date | None]:
+    def replace(self, rows: DataFrame, dates: Dates = (),
+                gathered: bool = False) -> list[dt.date | None]:
         """Makes `rows` the whole content of every date that they have; other dates among
-        `dates` are emptied. Returns the dates that have rows."""
+        `dates` are emptied. Returns the dates that have rows. Rows that `gather_dates` returned
+        are `gathered` and not shuffled again."""
         batch = f"b{uuid.uuid4().hex}"
-        (rows.select(*self.schema.names, F.lit(batch).alias("batch"))
-         .hint("rebalance", self.date_column)
+        rows = rows.select(*self.schema.names, F.lit(batch).alias("batch"))
+        ((rows if gathered else rows.hint("rebalance", self.date_column))
          .write.mode("append").partitionBy(self.date_column, "batch").parquet(self.rows))
         names = [folder.rsplit("/", 2)[1].split("=", 1)[1] for folder in find_folders(
             self.spark, f"{self.rows}/{self.date_column}=*/batch={batch}")]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.schemas import LOAD_LOG, RAW_COLUMNS, RAW_LISTINGS
 from shelfwise.session import new_work_folder
-from shelfwise.sources.dated import DatedTable, in_dates
+from shelfwise.sources.dated import DatedTable, gather_dates, in_dates
 
 LOCAL_TZ = "Pacific/Auckland"
 
@@ -75,7 +75,8 @@ def repair_loads(lake: DataFrame, load_log: DataFrame, warehouse_path: str) -> D
 
     Rows that landed after their date was loaded are missing, and rows of a date loaded twice
     may be repeated. Each such date is written anew, with every record once; all others and the
-    lake stay untouched, so a second run finds nothing to do. Returns what was found per date:
+    lake stay untouched, so a second run finds nothing to do. Rows of the warehouse are read only
+    for dates on which it holds records that the lake lacks. Returns what was found per date:
     ingest_date, rows_in_lake, ok_loads (from the log), rows_missing and rows_repeated.
     """
     table = warehouse(lake.sparkSession, warehouse_path)
@@ -88,22 +89,25 @@ def repair_loads(lake: DataFrame, load_log: DataFrame, warehouse_path: str) -> D
     found = copies.groupBy("ingest_date").agg(
         F.count_if(in_lake).alias("rows_in_lake"),
         F.count_if(in_lake & (F.col("copies") == 0)).alias("rows_missing"),
-        F.count_if(F.col("copies") > 1).alias("rows_repeated"))
+        F.count_if(F.col("copies") > 1).alias("rows_repeated"),
+        F.count_if(~in_lake).alias("rows_not_in_lake"))
     loads = load_log.groupBy("ingest_date").agg(F.count_if(F.col("status") == "ok").alias("ok_loads"))
-    counts = ["rows_in_lake", "ok_loads", "rows_missing", "rows_repeated"]
+    counts = ["rows_in_lake", "ok_loads", "rows_missing", "rows_repeated", "rows_not_in_lake"]
     report = found.join(loads, "ingest_date", "full").select(
         "ingest_date", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts])
     path = new_work_folder(lake.sparkSession, "load-repair")
     report.write.parquet(path)
     report = lake.sparkSession.read.schema(report.schema).parquet(path)
 
-    faulty = [row["ingest_date"] for row in report.where(
-        "rows_missing > 0 or rows_repeated > 0").select("ingest_date").collect()]
+    faulty = report.where("rows_missing > 0 or rows_repeated > 0").collect()
     if faulty:
-        both = lake.where(in_dates("ingest_date", faulty)).select(*RAW_COLUMNS).unionByName(
-            table.read(faulty))
-        table.replace(both.dropDuplicates(record))
-    return report
+        rows = lake.where(in_dates("ingest_date", [r["ingest_date"] for r in faulty])).select(*RAW_COLUMNS)
+        only_stored = [r["ingest_date"] for r in faulty if r["rows_not_in_lake"]]
+        if only_stored:
+            rows = rows.unionByName(table.read(only_stored))
+        largest = max(r["rows_in_lake"] + r["rows_not_in_lake"] for r in faulty)
+        table.replace(gather_dates(rows, ["record_id"], largest, "title"), gathered=True)
+    return report.drop("rows_not_in_lake")
 
 
 def _is_expired(as_of: dt.datetime, days: int) -> Column:
