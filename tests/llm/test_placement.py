@@ -97,11 +97,11 @@ def test_partitions_exchange_pieces(spark):
 def test_settled_and_exchanged_sequences_have_different_ids(spark):
     """Of three partitions the last is full at once; the others save sequences by an exchange."""
     rng = random.Random(0)
-    part = F.pmod(F.xxhash64("id", F.lit(0), "id", F.lit(0)), F.lit(3))
+    part = F.pmod(F.xxhash64("id", F.lit(0)), F.lit(3))  # by the place in the table
     parts = dict(spark.range(300).select("id", part).collect())
-    rows = [(i, 0, 0, 4096 if parts[i] == 2 else rng.choice([1300, 1400, 1500, 2000, 2100, 700]), i)
-            for i in range(300)]
-    pieces = spark.createDataFrame(rows, packing.PIECE_SCHEMA)
+    lengths = [[1300, 1400], [1000, 1100, 1200], [4096]]  # two of the first and one of the second fit
+    rows = [(i, 0, 0, rng.choice(lengths[parts[i]]), i) for i in range(300)]
+    pieces = spark.createDataFrame(rows, packing.PIECE_SCHEMA).coalesce(1)
     single = packing.pack_sequences(pieces, per_partition=100, rounds=0).collect()
     packed = packing.pack_sequences(pieces, per_partition=100, rounds=1).collect()
     assert len(packed) == len(rows)
